@@ -10,12 +10,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.entities import ACTIVITY, COURSES, ENROLLMENTS, INSTRUCTORS, PAYMENTS, STUDENTS
+from campusflow.entities import (
+    ACTIVITY,
+    COURSES,
+    ENROLLMENTS,
+    ENTITIES,
+    INSTRUCTORS,
+    PAYMENTS,
+    STUDENTS,
+)
+from campusflow.operators import approx, graph, quality
 from campusflow.operators.clean import clean, fill_raw
 from campusflow.operators.dedup import keep_first
 from campusflow.plans.marts import MARTS
 from campusflow.plans.silver import Silver
-from campusflow.sources.raw import read_raw
+from campusflow.sources.raw import read_raw, read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -108,3 +117,80 @@ report_dashboard_table_nofanout = _mart_job("report_dashboard_table_nofanout")
 students_per_country = _mart_job("students_per_country")
 yearly_student_enrollments = _mart_job("yearly_student_enrollments")
 top_course_per_year = _mart_job("top_course_per_year")
+
+
+# ---------------------------------------------------------------------------------------------
+# data quality
+# ---------------------------------------------------------------------------------------------
+
+
+def _raws(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {e.name: read_raw(spark, raw_dir, e) for e in ENTITIES}
+
+
+def raw_input_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw entity table: rows, null keys, distinct and repeated keys, exact repeats."""
+    return quality.raw_input_profile(_raws(spark, raw_dir))
+
+
+def duplicate_key_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keys delivered with differing contents, and the arrival of the version silver keeps."""
+    return quality.duplicate_key_conflicts(_raws(spark, raw_dir))
+
+
+def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per reference column of silver, rows pointing to no parent and rows with no reference."""
+    return quality.orphan_references(Silver.from_raw(spark, raw_dir))
+
+
+def null_key_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw lines whose key is blank, one row per distinct line."""
+    return quality.null_key_quarantine(_raws(spark, raw_dir))
+
+
+def payment_status_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored payment statuses with amounts, and whether each counts as completed."""
+    return quality.payment_status_variants(Silver.from_raw(spark, raw_dir).payments)
+
+
+def missing_input_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Announced files that never arrived and delivered files never announced."""
+    return quality.missing_input_files(read_table(spark, raw_dir, "ingest_files"), _raws(spark, raw_dir))
+
+
+def csv_ingest_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per announced landing file: loaded with its row count, or skipped when it never arrived."""
+    manifest = read_table(spark, raw_dir, "ingest_files")
+    return quality.ingest_status(manifest, quality.delivered_files(_raws(spark, raw_dir)))
+
+
+# ---------------------------------------------------------------------------------------------
+# sketches and graph
+# ---------------------------------------------------------------------------------------------
+
+
+def approx_distinct_students_per_course(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct students per course in silver activity."""
+    return approx.distinct_per_group(Silver.from_raw(spark, raw_dir).activity, "course_id", "student_id")
+
+
+def approx_daily_active_students(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct active students per UTC day."""
+    return approx.daily_distinct(Silver.from_raw(spark, raw_dir).activity, "activity_ts", "student_id")
+
+
+def approx_progress_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per course, the enrollment count and approximate median and 90th percentile of progress."""
+    return approx.quantiles_per_group(
+        Silver.from_raw(spark, raw_dir).enrollments, "course_id", "progress_percent"
+    )
+
+
+def approx_top_courses_by_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Courses holding at least 1% of silver activity rows, with their row counts."""
+    return approx.heavy_hitters(Silver.from_raw(spark, raw_dir).activity, "course_id", 0.01)
+
+
+def course_coenrollment_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per silver course, the smallest course_id of the component linked by shared students."""
+    return graph.course_components(Silver.from_raw(spark, raw_dir))
