@@ -14,15 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.session import checkpoint_dir
+from campusflow.session import ensure_checkpoint_dir
 
 
 def _require_checkpoints(df: DataFrame) -> None:
-    if not checkpoint_dir(df.sparkSession):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder shared by all executors) before running "
-            "iterative jobs"
-        )
+    ensure_checkpoint_dir(df.sparkSession)
 
 
 def component_labels(

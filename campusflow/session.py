@@ -35,3 +35,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for reliable checkpoints, if any."""
     d = spark.sparkContext.getCheckpointDir()
     return d or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; in local mode one is created when none is set.
+
+    On a cluster the folder must be shared by all executors, so it has to come from
+    the deployment (``spark.checkpoint.dir``); only a single-machine session may fall
+    back to a fresh local scratch folder.
+    """
+    d = checkpoint_dir(spark)
+    if d:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(d)
+        return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="campusflow-checkpoints-")
+    spark.sparkContext.setCheckpointDir(d)
+    return d
