@@ -21,6 +21,25 @@ def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
     return keyed.join(target.select(*keys), list(keys), "left_anti")
 
 
+def append_new(
+    wh: Warehouse,
+    source: DataFrame,
+    layer: str,
+    table: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+) -> None:
+    """Append source rows whose non-null key the target lacks; creates the target when absent."""
+    typed = conform_to_schema(source, schema, strict=False)
+    if not wh.exists(layer, table):
+        first = typed
+        for k in keys:
+            first = first.filter(F.col(k).isNotNull())
+        wh.replace(first, layer, table)
+        return
+    wh.append(new_rows(typed, wh.read(layer, table), keys), layer, table)
+
+
 def insert_if_absent(
     wh: Warehouse,
     source: DataFrame,
@@ -36,11 +55,17 @@ def insert_if_absent(
     and a run that stopped half-way is completed by the next one, since only the keys
     still absent are written. One writer per table is assumed.
     """
-    wh.ensure_table(layer, table, schema)
+    typed = conform_to_schema(source, schema, strict=False)
+    if not wh.exists(layer, table):
+        first = typed
+        for k in keys:
+            first = first.filter(F.col(k).isNotNull())
+        wh.replace(first, layer, table)
+        total = wh.read(layer, table).count()
+        return total, total
     target = wh.read(layer, table)
     before = target.count()
-    fresh = new_rows(conform_to_schema(source, schema, strict=False), target, keys)
-    wh.append(fresh, layer, table)
+    wh.append(new_rows(typed, target, keys), layer, table)
     total = wh.read(layer, table).count()
     return total - before, total
 

@@ -19,7 +19,7 @@ from campusflow.operators.clean import clean, null_key_rows
 from campusflow.operators.conform import conform_to_schema
 from campusflow.operators.dedup import keep_first
 from campusflow.operators.fill import fill_defaults
-from campusflow.operators.incremental import insert_if_absent, new_rows
+from campusflow.operators.incremental import append_new, insert_if_absent, new_rows
 from campusflow.plans.marts import FAMILIES, Mart
 from campusflow.plans.silver import Silver
 from campusflow.sources.csv import MissingInputError, write_csv_file
@@ -120,7 +120,7 @@ def bronze_raws(wh: Warehouse) -> dict[str, DataFrame]:
 def quarantine_null_keys(wh: Warehouse, raw: DataFrame, e: Entity) -> None:
     """Set aside raw lines whose key is blank, once per line."""
     rows = null_key_rows(raw, e)
-    insert_if_absent(wh, rows, QUARANTINE, f"{e.name}_null_keys", ["src_file", "src_line"], rows.schema)
+    append_new(wh, rows, QUARANTINE, f"{e.name}_null_keys", ["src_file", "src_line"], rows.schema)
 
 
 def silver_load(spark: SparkSession, wh: Warehouse, raws: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -222,9 +222,10 @@ def apply_staged(wh: Warehouse, e: Entity) -> int:
     if log.isEmpty():
         return 0
     staged = wh.read(SILVER, _staged(e)).select(*e.columns)
-    inserted, _ = insert_if_absent(wh, staged, SILVER, e.name, [e.key], e.schema)
-    wh.ensure_table(SILVER, LOAD_LOG, LOAD_LOG_SCHEMA)
-    insert_if_absent(wh, log, SILVER, LOAD_LOG, ["entity", "batch_id"], LOAD_LOG_SCHEMA)
+    before = wh.read(SILVER, e.name).count() if wh.exists(SILVER, e.name) else 0
+    append_new(wh, staged, SILVER, e.name, [e.key], e.schema)
+    inserted = wh.read(SILVER, e.name).count() - before
+    append_new(wh, log, SILVER, LOAD_LOG, ["entity", "batch_id"], LOAD_LOG_SCHEMA)
     return inserted
 
 

@@ -22,17 +22,29 @@ from pyspark.sql import types as T
 _VERSION_PREFIX = "v"
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    """Column names and types; stored Parquet columns always read back as nullable."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 class TableMissingError(LookupError):
     """The named table has never been stored."""
 
 
 class Warehouse:
-    """Tables of one deployment; ``prefix`` keeps namespaces of separate deployments apart."""
+    """Tables of one deployment; ``prefix`` keeps namespaces of separate deployments apart.
+
+    Reads go straight to the current version folder; the catalog entry is kept in step
+    on every switch so that SQL users can query ``<layer>.<table>``. One writer per
+    table is assumed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._current: dict[tuple[str, str], str] = {}
+        self._namespaces: set[str] = set()
 
     # -- names and paths -------------------------------------------------------------------
 
@@ -77,41 +89,47 @@ class Warehouse:
     # -- catalog ---------------------------------------------------------------------------
 
     def ensure_namespace(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` LOCATION '{self.root}/{layer}'"
-        )
+        ns = self.namespace(layer)
+        if ns not in self._namespaces:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{layer}'")
+            self._namespaces.add(ns)
 
-    def _register(self, layer: str, table: str, location: str) -> None:
+    def _register(self, layer: str, table: str, location: str, schema: T.StructType | None = None) -> None:
+        """Point the catalog entry at ``location`` (a metadata-only switch when the schema holds)."""
         self.ensure_namespace(layer)
         name = self.name(layer, table)
-        if self.spark.catalog.tableExists(name.replace("`", "")):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}"):
+            if schema is not None and _shape(self.spark.table(name).schema) != _shape(schema):
+                # A new schema cannot be swapped in under the old definition.
+                self.spark.sql(f"DROP TABLE {name}")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                return
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+
+    def location(self, layer: str, table: str) -> str | None:
+        """The folder of the table's current version, or None when it was never stored."""
+        key = (layer, table)
+        if key not in self._current:
+            versions = self._versions(layer, table)
+            if not versions:
+                return None
+            self._current[key] = f"{self.folder(layer, table)}/{versions[-1]}"
+            self._register(layer, table, self._current[key])
+        return self._current[key]
 
     def exists(self, layer: str, table: str) -> bool:
-        if self.spark.catalog.tableExists(self.name(layer, table).replace("`", "")):
-            return True
-        versions = self._versions(layer, table)
-        if not versions:
-            return False
-        self._register(layer, table, f"{self.folder(layer, table)}/{versions[-1]}")
-        return True
+        return self.location(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        if not self.exists(layer, table):
+        loc = self.location(layer, table)
+        if loc is None:
             raise TableMissingError(self.name(layer, table))
-        return self.spark.table(self.name(layer, table))
-
-    def location(self, layer: str, table: str) -> str:
-        if not self.exists(layer, table):
-            raise TableMissingError(self.name(layer, table))
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
+        return self.spark.read.parquet(loc)
 
     def drop(self, layer: str, table: str) -> None:
         """Forget the catalog entry; the stored folders stay as they are."""
+        self._current.pop((layer, table), None)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     # -- writes ----------------------------------------------------------------------------
@@ -120,14 +138,8 @@ class Warehouse:
         """Replace rows and schema as a whole; readers see the old table until the switch."""
         version = self._new_version(layer, table)
         df.write.mode("errorifexists").parquet(version)
-        self._switch(layer, table, version, df.schema)
-
-    def _switch(self, layer: str, table: str, version: str, schema: T.StructType) -> None:
-        name = self.name(layer, table)
-        if self.exists(layer, table) and self.spark.table(name).schema != schema:
-            # A new schema cannot be swapped in under the old definition.
-            self.drop(layer, table)
-        self._register(layer, table, version)
+        self._current[(layer, table)] = version
+        self._register(layer, table, version, df.schema)
 
     def create_if_absent(self, df: DataFrame, layer: str, table: str) -> bool:
         """Store ``df`` unless the table exists; returns whether it was stored."""
@@ -143,9 +155,10 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows to the current version without any conflict check."""
-        if not self.exists(layer, table):
+        loc = self.location(layer, table)
+        if loc is None:
             self.replace(df, layer, table)
             return
-        target = self.read(layer, table)
-        df.select(*target.columns).write.mode("append").parquet(self.location(layer, table))
-        self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+        columns = self.spark.read.parquet(loc).columns
+        df.select(*columns).write.mode("append").parquet(loc)
+        self.spark.catalog.refreshTable(self.name(layer, table))
