@@ -194,3 +194,22 @@ def approx_top_courses_by_activity(spark: SparkSession, raw_dir: str) -> DataFra
 def course_coenrollment_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per silver course, the smallest course_id of the component linked by shared students."""
     return graph.course_components(Silver.from_raw(spark, raw_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# learning
+# ---------------------------------------------------------------------------------------------
+
+
+def completion_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every silver enrollment scored with its probability of ending completed."""
+    from campusflow.ml.completion import completion_risk
+
+    return completion_risk(Silver.from_raw(spark, raw_dir))
+
+
+def course_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five unseen courses per student, ranked by implicit-feedback ALS preference."""
+    from campusflow.ml.recommend import course_recommendations as recommend
+
+    return recommend(Silver.from_raw(spark, raw_dir))
