@@ -163,3 +163,22 @@ def ingest_status(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
         F.when(F.col("rows") > 0, "loaded").otherwise("skipped").alias("status"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def late_activity_by_load(raw_activity: DataFrame, lateness_days: int = 10) -> DataFrame:
+    """Per weekly load: first-arrival activity rows and those landing after the lateness bound.
+
+    A row is late when it landed (ingested_at) more than ``lateness_days`` after the end
+    of its UTC hour window on activity_ts, the rule the hourly stream report applies.
+    The load of a row is that of its key's first arrival.
+    """
+    from campusflow.operators.dedup import keep_first
+
+    firsts = keep_first(raw_activity.filter(F.col("activity_id").isNotNull()), ["activity_id"])
+    window_end = F.date_trunc("hour", F.col("activity_ts")) + F.expr("INTERVAL 1 HOUR")
+    late = F.col("ingested_at") > window_end + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+    return firsts.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("activity_ts").isNotNull() & late, 1)).alias("late_rows"),
+        F.round(F.count(F.when(F.col("activity_ts").isNotNull() & late, 1)) / F.count(F.lit(1)), 6).alias("late_share"),
+    )

@@ -96,3 +96,14 @@ SELECT m.file_path, m.entity, m.batch_id,
        CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
 FROM ingest_files m LEFT JOIN counts c ON m.file_path = c.file_path
 """
+
+LATE_ACTIVITY_BY_LOAD_SQL = """
+WITH f AS (SELECT * FROM activity_raw WHERE activity_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY batch_id, src_file, src_line) = 1),
+t AS (SELECT batch_id, activity_ts IS NOT NULL
+             AND ingested_at > date_trunc('hour', activity_ts) + INTERVAL 1 HOUR + INTERVAL 10 DAY AS late
+      FROM f)
+SELECT batch_id, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+       round(COUNT(*) FILTER (WHERE late) / COUNT(*), 6) AS late_share
+FROM t GROUP BY batch_id
+"""

@@ -442,6 +442,19 @@ def top_course_per_year(s: Silver, gold: Mapping[str, DataFrame] | None = None)
     )
 
 
+def revenue_by_currency(s: Silver, gold: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Completed-payment revenue per currency code as stored.
+
+    The revenue marts add amounts of all currencies together; this breakdown shows
+    what those totals are made of (codes kept as delivered, so 'usd' and 'USD' differ).
+    """
+    return _completed(s.payments).groupBy("currency").agg(
+        F.count(F.lit(1)).alias("payments"),
+        _sum_money("amount").alias("total_revenue"),
+        F.countDistinct("student_id").alias("paying_students"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # registry
 # ---------------------------------------------------------------------------------------------
@@ -592,6 +605,10 @@ EXTRA = (
         "top_course_per_year", "extra", "top_course_per_year", top_course_per_year,
         (_asc("year"),),
     ),
+    Mart(
+        "revenue_by_currency", "extra", "revenue_by_currency", revenue_by_currency,
+        (_desc("total_revenue"), _asc("currency")),
+    ),
 )
 
 FAMILIES: dict[str, tuple[Mart, ...]] = {"core": CORE, "perf": PERF, "report": REPORT}

@@ -348,6 +348,14 @@ ORDER BY l.year
 """
 
 
+REVENUE_BY_CURRENCY_SQL = f"""{WITH_SILVER}
+SELECT currency, COUNT(*) AS payments, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_revenue,
+       COUNT(DISTINCT student_id) AS paying_students
+FROM payments WHERE status = 'completed' GROUP BY currency
+ORDER BY total_revenue DESC, currency
+"""
+
+
 def _clean_sql(entity: str) -> str:
     return f"{WITH_SILVER}\nSELECT * FROM {entity}\n"
 

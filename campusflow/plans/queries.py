@@ -117,6 +117,7 @@ report_dashboard_table_nofanout = _mart_job("report_dashboard_table_nofanout")
 students_per_country = _mart_job("students_per_country")
 yearly_student_enrollments = _mart_job("yearly_student_enrollments")
 top_course_per_year = _mart_job("top_course_per_year")
+revenue_by_currency = _mart_job("revenue_by_currency")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -158,6 +159,11 @@ def missing_input_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.missing_input_files(read_table(spark, raw_dir, "ingest_files"), _raws(spark, raw_dir))
 
 
+def late_activity_by_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per weekly load, activity rows and the share landing too late for the hourly report."""
+    return quality.late_activity_by_load(read_raw(spark, raw_dir, ACTIVITY))
+
+
 def csv_ingest_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per announced landing file: loaded with its row count, or skipped when it never arrived."""
     manifest = read_table(spark, raw_dir, "ingest_files")

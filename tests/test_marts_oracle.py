@@ -43,6 +43,7 @@ CASES = {
     "students_per_country": marts_sql.STUDENTS_PER_COUNTRY_SQL,
     "yearly_student_enrollments": marts_sql.YEARLY_STUDENT_ENROLLMENTS_SQL,
     "top_course_per_year": marts_sql.TOP_COURSE_PER_YEAR_SQL,
+    "revenue_by_currency": marts_sql.REVENUE_BY_CURRENCY_SQL,
 }
 
 

@@ -18,6 +18,7 @@ CASES = {
     "payment_status_variants": quality_sql.PAYMENT_STATUS_VARIANTS_SQL,
     "missing_input_files": quality_sql.MISSING_INPUT_FILES_SQL,
     "csv_ingest_manifest": quality_sql.CSV_INGEST_MANIFEST_SQL,
+    "late_activity_by_load": quality_sql.LATE_ACTIVITY_BY_LOAD_SQL,
 }
 
 
