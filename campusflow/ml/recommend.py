@@ -7,10 +7,11 @@ a student's candidates are the courses with the highest predicted preference.
 Exactly ``k`` unseen courses are returned per student, fewer only when fewer unseen
 courses have any interaction at all (a course nobody has touched has no factors). A
 student who has seen ``s`` courses needs ``k + s`` candidates to be sure of ``k``
-unseen ones. Most students have seen few courses and are served from
-one ``k + typical`` request; the students beyond that get a second request sized to
-the largest history among them. Both requests go through ALS's own blocked top-k,
-so no pair list of all students and courses is ever built.
+unseen ones, so students are grouped in bands of history length (1, 2, 3-4, 5-8, ...)
+and each band asks ALS's blocked top-k for ``k + 2^band`` candidates. That is exact,
+and the candidates stay within twice (students × k + interactions): no list of all
+student-course pairs is built, and a student with a long history costs only their own
+candidates. The number of bands is logarithmic in the longest history.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TYPICAL_HISTORY = 50
-
 
 def interactions(silver) -> DataFrame:
     courses = silver.courses.select("course_id")
@@ -72,13 +71,20 @@ def _explode(recs: DataFrame) -> DataFrame:
 def recommend_unseen(model: ALSModel, pairs: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` unseen courses per student: student_id, course_id, rank, score."""
     seen = pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("seen"))
-    heavy = seen.filter(F.col("seen") > TYPICAL_HISTORY)
-    largest = heavy.agg(F.max("seen")).first()[0]
-    candidates = _explode(model.recommendForAllUsers(k + TYPICAL_HISTORY))
-    if largest is not None:
-        users = heavy.select(F.col("student_id").cast("int").alias("student_id"))
-        deep = _explode(model.recommendForUserSubset(users, k + int(largest)))
-        candidates = candidates.join(heavy.select("student_id"), "student_id", "left_anti").unionByName(deep)
+    banded = seen.select(
+        F.col("student_id").cast("int").alias("student_id"),
+        F.ceil(F.log2(F.col("seen"))).cast("int").alias("band"),
+    ).cache()
+    bands = sorted(r[0] for r in banded.select("band").distinct().collect())
+    parts = [
+        _explode(model.recommendForUserSubset(banded.filter(F.col("band") == b).select("student_id"), k + 2**b))
+        for b in bands
+    ]
+    if not parts:
+        return pairs.sparkSession.createDataFrame([], "student_id bigint, course_id bigint, rank int, score float")
+    candidates = parts[0]
+    for p in parts[1:]:
+        candidates = candidates.unionByName(p)
     unseen = candidates.join(pairs.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
     w = Window.partitionBy("student_id").orderBy(F.col("score").desc(), F.col("course_id"))
     return (

@@ -152,10 +152,20 @@ def missing_input_files(manifest: DataFrame, raws: Mapping[str, DataFrame]) -> D
     return missing.unionByName(unannounced)
 
 
-def ingest_status(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per announced file: 'loaded' with its row count, or 'skipped' with 0 when it never arrived."""
+def ingest_status(manifest: DataFrame, delivered: DataFrame, on_missing: str = "skip") -> DataFrame:
+    """Per announced file: 'loaded' with its row count, or 'skipped' with 0 when it never arrived.
+
+    With ``on_missing='error'`` a file that never arrived fails the run here, before
+    anything downstream writes.
+    """
     counts = delivered.groupBy("file_path").agg(F.sum("rows").alias("rows"))
     joined = manifest.select("file_path", "entity", "batch_id").join(counts, "file_path", "left")
+    if on_missing == "error":
+        absent = joined.filter(F.col("rows").isNull()).select("file_path").limit(5).collect()
+        if absent:
+            from campusflow.sources.csv import MissingInputError
+
+            raise MissingInputError(f"announced files never arrived, e.g. {[r[0] for r in absent]}")
     return joined.select(
         "file_path",
         "entity",

@@ -107,3 +107,16 @@ SELECT batch_id, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
        round(COUNT(*) FILTER (WHERE late) / COUNT(*), 6) AS late_share
 FROM t GROUP BY batch_id
 """
+
+COURSE_COENROLLMENT_COMPONENTS_SQL = "WITH RECURSIVE " + WITH_SILVER.removeprefix("WITH ") + """,
+links AS (SELECT DISTINCT en.student_id, en.course_id FROM enrollments en
+          WHERE en.student_id IN (SELECT student_id FROM students)
+            AND en.course_id IN (SELECT course_id FROM courses)),
+reach(course_id, label) AS (
+  SELECT course_id, course_id FROM courses
+  UNION
+  SELECT b.course_id, r.label
+  FROM reach r JOIN links a ON r.course_id = a.course_id JOIN links b ON a.student_id = b.student_id
+)
+SELECT course_id, MIN(label) AS component_id FROM reach GROUP BY course_id
+"""

@@ -52,7 +52,7 @@ def test_risk_model_separates_completers_on_held_out_rows(spark):
 
 
 def test_recommendations_are_unseen_and_complete(spark):
-    n_courses = recommend.TYPICAL_HISTORY + 10
+    n_courses = 60
     courses = [_course(c) for c in range(n_courses)]
     students = [(s, f"s{s}", 20, "F", "IN", "free") for s in range(30)]
     enrollments, eid = [], 0
@@ -60,7 +60,7 @@ def test_recommendations_are_unseen_and_complete(spark):
         for c in {(2 * s + j) % n_courses for j in range(3)}:
             eid += 1
             enrollments.append((eid, s, c, None, "active", 10.0))
-    # Student 0 has seen all but four courses: more history than the first candidate request.
+    # Student 0 has seen all but four courses, the longest history by far.
     for c in range(n_courses - 4):
         eid += 1
         enrollments.append((eid, 0, c, None, "completed", 100.0))

@@ -19,6 +19,7 @@ CASES = {
     "missing_input_files": quality_sql.MISSING_INPUT_FILES_SQL,
     "csv_ingest_manifest": quality_sql.CSV_INGEST_MANIFEST_SQL,
     "late_activity_by_load": quality_sql.LATE_ACTIVITY_BY_LOAD_SQL,
+    "course_coenrollment_components": quality_sql.COURSE_COENROLLMENT_COMPONENTS_SQL,
 }
 
 

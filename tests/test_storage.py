@@ -147,3 +147,26 @@ def test_jdbc_round_trip_with_range_partitions(spark):
     back = jdbc.read_jdbc_partitioned(spark, url, "students", props, "student_id", 7, bounds=(5, 30))
     assert back.rdd.getNumPartitions() == 7
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_announced_csv_files_are_read_once_and_missing_ones_reported(spark, scratch_dir):
+    from campusflow.entities import COURSES
+    from campusflow.sources.landing import read_announced_csv
+
+    root = os.path.join(scratch_dir, "drop")
+    day = os.path.join(root, "landing", "courses", "2023-01-02")
+    os.makedirs(day)
+    with open(os.path.join(day, "courses_raw_000.csv"), "w", encoding="utf-8") as fh:
+        fh.write('course_id,course_title,price\n1,"Art, ""Intro""",9.99\n2,NA,\n')
+    manifest = spark.createDataFrame(
+        [("landing/courses/2023-01-02/courses_raw_000.csv", "courses"),
+         ("landing/courses/2023-01-09/courses_raw_000.csv", "courses")],
+        "file_path string, entity string",
+    )
+    rows, report = read_announced_csv(spark, manifest, root, "courses", COURSES.schema)
+    assert sorted((r.course_id, r.course_title, r.price) for r in rows.collect()) == [
+        (1, 'Art, "Intro"', Decimal("9.99")), (2, None, None)]
+    assert {r.file_path[-22:]: (r.status, r.rows) for r in report.collect()} == {
+        "01-02/courses_raw_000.csv"[-22:]: ("loaded", 2), "01-09/courses_raw_000.csv"[-22:]: ("skipped", 0)}
+    with pytest.raises(Exception, match="never arrived"):
+        read_announced_csv(spark, manifest, root, "courses", COURSES.schema, on_missing="error")
