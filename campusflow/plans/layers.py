@@ -163,12 +163,16 @@ def _staged_log(e: Entity) -> str:
     return f"_staged_log_{e.name}"
 
 
-def applied_batches(wh: Warehouse, e: Entity) -> set[int]:
-    """Weekly batches already applied to silver for ``e`` (bounded by the load calendar)."""
-    if not wh.exists(SILVER, LOAD_LOG):
-        return set()
-    log = wh.read(SILVER, LOAD_LOG).filter(F.col("entity") == e.name)
-    return {r[0] for r in log.select("batch_id").distinct().collect()}
+def pending_batches(wh: Warehouse, raw: DataFrame, e: Entity) -> list[int]:
+    """Weekly batches of ``raw`` not yet applied to silver for ``e``, ascending.
+
+    One anti join against the load log; the list is bounded by the load calendar.
+    """
+    loads = raw.select("batch_id").distinct()
+    if wh.exists(SILVER, LOAD_LOG):
+        done = wh.read(SILVER, LOAD_LOG).filter(F.col("entity") == e.name).select("batch_id")
+        loads = loads.join(done, "batch_id", "left_anti")
+    return sorted(r[0] for r in loads.collect())
 
 
 def stage_loads(wh: Warehouse, raw: DataFrame, e: Entity, max_batches: int | None = None) -> list[int]:
@@ -176,29 +180,28 @@ def stage_loads(wh: Warehouse, raw: DataFrame, e: Entity, max_batches: int | Non
 
     The first row of each key among the pending batches is kept, keys silver already
     holds are dropped, and the rest is written as a staging table together with the
-    per-batch insert counts. Writing the stage cuts the plan's lineage and lets a
-    stopped run be finished without recomputing which rows belong to it.
+    per-batch insert counts. Rows of those batches with a blank key are set aside.
+    Writing the stage cuts the plan's lineage and lets a stopped run be finished
+    without recomputing which rows belong to it.
     """
-    done = applied_batches(wh, e)
-    known = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
-    pending = [b for b in known if b not in done]
+    pending = pending_batches(wh, raw, e)
     if max_batches is not None:
         pending = pending[:max_batches]
     if not pending:
         return []
-    wh.ensure_table(SILVER, e.name, e.schema)
-    rows = raw.filter(F.col("batch_id").isin(pending) & F.col(e.key).isNotNull())
-    firsts = keep_first(rows, [e.key])
-    fresh = firsts.join(wh.read(SILVER, e.name).select(e.key), e.key, "left_anti")
-    staged = _finish_typing(fresh.withColumn("_load_batch", F.col("batch_id")), e)
+    batch = raw.filter(F.col("batch_id").isin(pending))
+    quarantine_null_keys(wh, batch, e)
+    firsts = keep_first(batch.filter(F.col(e.key).isNotNull()), [e.key])
+    if wh.exists(SILVER, e.name):
+        firsts = firsts.join(wh.read(SILVER, e.name).select(e.key), e.key, "left_anti")
+    staged = _finish_typing(firsts.withColumn("_load_batch", F.col("batch_id")), e)
     wh.replace(staged, SILVER, _staged(e))
     counts = (
         wh.read(SILVER, _staged(e))
         .groupBy(F.col("_load_batch").alias("batch_id"))
         .agg(F.count(F.lit(1)).alias("inserted"))
     )
-    spark = raw.sparkSession
-    zeros = spark.createDataFrame([(b,) for b in pending], "batch_id int")
+    zeros = raw.sparkSession.createDataFrame([(b,) for b in pending], "batch_id int")
     log = zeros.join(counts, "batch_id", "left").select(
         F.lit(e.name).alias("entity"),
         "batch_id",
@@ -208,25 +211,23 @@ def stage_loads(wh: Warehouse, raw: DataFrame, e: Entity, max_batches: int | Non
     return pending
 
 
-def apply_staged(wh: Warehouse, e: Entity) -> int:
-    """Append staged rows not yet in silver, then record their batches; returns rows added.
+def apply_staged(wh: Warehouse, e: Entity) -> bool:
+    """Append staged rows not yet in silver, then record their batches; False if none were open.
 
     Safe to repeat: rows already appended by a stopped run are not written again, and a
     batch is logged once.
     """
     if not wh.exists(SILVER, _staged_log(e)):
-        return 0
+        return False
     log = wh.read(SILVER, _staged_log(e))
     if wh.exists(SILVER, LOAD_LOG):
         log = new_rows(log, wh.read(SILVER, LOAD_LOG), ["entity", "batch_id"])
     if log.isEmpty():
-        return 0
+        return False
     staged = wh.read(SILVER, _staged(e)).select(*e.columns)
-    before = wh.read(SILVER, e.name).count() if wh.exists(SILVER, e.name) else 0
     append_new(wh, staged, SILVER, e.name, [e.key], e.schema)
-    inserted = wh.read(SILVER, e.name).count() - before
     append_new(wh, log, SILVER, LOAD_LOG, ["entity", "batch_id"], LOAD_LOG_SCHEMA)
-    return inserted
+    return True
 
 
 def replay_loads(
@@ -246,7 +247,6 @@ def replay_loads(
         if e.name not in raws:
             continue
         apply_staged(wh, e)
-        quarantine_null_keys(wh, raws[e.name], e)
         if stage_loads(wh, raws[e.name], e, max_batches):
             apply_staged(wh, e)
     wh.ensure_table(SILVER, LOAD_LOG, LOAD_LOG_SCHEMA)
