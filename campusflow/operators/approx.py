@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.time import utc_date
+
 # Relative standard deviation of the distinct-count sketch: 1% keeps estimates well inside 5%.
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
@@ -23,10 +25,10 @@ def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = DISTI
 
 
 def daily_distinct(df: DataFrame, ts: str, value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct ``value`` per UTC calendar day of ``ts`` (the session time zone is UTC)."""
+    """Distinct ``value`` per UTC calendar day of ``ts``."""
     return (
         df.filter(F.col(ts).isNotNull())
-        .groupBy(F.to_date(ts).alias("day"))
+        .groupBy(utc_date(F.col(ts)).alias("day"))
         .agg(F.approx_count_distinct(value, rsd).cast("double").alias("students_est"))
     )
 

@@ -182,10 +182,11 @@ def late_activity_by_load(raw_activity: DataFrame, lateness_days: int = 10) -> D
     of its UTC hour window on activity_ts, the rule the hourly stream report applies.
     The load of a row is that of its key's first arrival.
     """
+    from campusflow.functions.time import hour_end
     from campusflow.operators.dedup import keep_first
 
     firsts = keep_first(raw_activity.filter(F.col("activity_id").isNotNull()), ["activity_id"])
-    window_end = F.date_trunc("hour", F.col("activity_ts")) + F.expr("INTERVAL 1 HOUR")
+    window_end = hour_end(F.col("activity_ts"))
     late = F.col("ingested_at") > window_end + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     return firsts.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.time import utc_year
 from campusflow.plans.silver import Silver
 
 TOTAL = "decimal(28,2)"
@@ -430,7 +431,7 @@ def top_course_per_year(s: Silver, gold: Mapping[str, DataFrame] | None = None)
     ).drop("_neg")
     paid = (
         s.payments.filter(F.col("paid_at").isNotNull())
-        .groupBy(F.year("paid_at").alias("year"), "course_id")
+        .groupBy(utc_year(F.col("paid_at")).alias("year"), "course_id")
         .agg(F.sum("amount").alias("paid"))
     )
     return leaders.join(paid, ["year", "course_id"], "left").select(
