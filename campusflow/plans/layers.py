@@ -108,6 +108,38 @@ def bronze_load(
     return _status(spark, rows)
 
 
+def bronze_load_csv(
+    spark: SparkSession,
+    wh: Warehouse,
+    manifest: DataFrame,
+    root: str,
+    strict: bool = False,
+) -> DataFrame:
+    """Load each entity's announced CSV files under ``root`` into bronze, with a status per file.
+
+    Every file of an entity is read in one scan, with its landing columns (see
+    :func:`campusflow.sources.landing.read_announced_csv`). Files that never arrived are
+    'skipped'; with ``strict`` the run fails before any write when one is missing.
+    """
+    from campusflow.sources.landing import read_announced_csv
+
+    loaded = {}
+    reports = []
+    for e in ENTITIES:
+        rows, report = read_announced_csv(
+            spark, manifest, root, e.name, e.raw_schema, on_missing="error" if strict else "skip"
+        )
+        loaded[e.name] = rows
+        reports.append(report.withColumn("entity", F.lit(e.name)))
+    wh.ensure_namespace(BRONZE)
+    for e in ENTITIES:
+        wh.replace(loaded[e.name], BRONZE, e.raw_table)
+    status = reports[0]
+    for r in reports[1:]:
+        status = status.unionByName(r)
+    return status.select("file_path", "entity", "status", "rows")
+
+
 # ---------------------------------------------------------------------------------------------
 # silver
 # ---------------------------------------------------------------------------------------------

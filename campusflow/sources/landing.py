@@ -50,7 +50,9 @@ def read_announced_csv(
     """Typed rows of ``entity``'s announced CSV files, and one status row per announced file.
 
     A file that never arrived is 'skipped' with 0 rows; with ``on_missing='error'`` it
-    fails the run before anything is read or written.
+    fails the run before anything is read or written. When the files do not carry the
+    landing columns, ``src_file`` is the announced path and ``batch_id`` comes from the
+    manifest; ``src_line`` must come from the file, since the reader has no line numbers.
     """
     announced = sorted(r[0] for r in manifest.filter(F.col("entity") == entity).select("file_path").collect())
     arrived = arrived_files(spark, root, announced)
@@ -71,6 +73,11 @@ def read_announced_csv(
     )
     relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(base.split(":", 1)[-1]) + "/", "")
     text = null_missing_tokens(raw, raw.columns).withColumn("_file", relative)
+    if "src_file" not in raw.columns:
+        text = text.withColumn("src_file", F.col("_file"))
+    if "batch_id" not in raw.columns and "batch_id" in manifest.columns:
+        batches = manifest.select(F.col("file_path").alias("_file"), "batch_id")
+        text = text.join(batches, "_file", "left")
     rows = conform_to_schema(text.drop("_file"), schema, strict=False)
     per_file = text.groupBy(F.col("_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
     report = statuses.join(per_file, "file_path", "left").select(

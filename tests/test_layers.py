@@ -166,3 +166,26 @@ def test_expected_marts_still_hold_after_a_full_run(spark, wh, landing):
     got = sorted([tuple(float(v) if isinstance(v, float) else v for v in r) for r in dashboard.collect()], key=repr)
     assert got == want
     assert MARTS["core_student_dashboard"].table == "student_dashboard"
+
+
+def test_bronze_from_announced_csv_files(spark, wh, scratch_dir):
+    from campusflow.sources.csv import write_csv_folder
+
+    root = os.path.join(scratch_dir, "drop")
+    frames = raw_frames(spark)
+    announced = []
+    for name, df in frames.items():
+        rel = f"landing/{name}/2023-01-02"
+        write_csv_folder(df.coalesce(1), os.path.join(root, rel))
+        part = next(f for f in os.listdir(os.path.join(root, rel)) if f.startswith("part-"))
+        announced.append((f"{rel}/{part}", name, 20230102))
+    announced.append(("landing/payments/2023-01-09/payments_raw_000.csv", "payments", 20230109))
+    manifest = spark.createDataFrame(announced, "file_path string, entity string, batch_id int")
+    with pytest.raises(MissingInputError):
+        layers.bronze_load_csv(spark, wh, manifest, root, strict=True)
+    assert not wh.exists("bronze", "students_raw")
+    status = {(r.entity, r.status): r.rows for r in layers.bronze_load_csv(spark, wh, manifest, root).collect()}
+    assert status[("students", "loaded")] == 6 and status[("payments", "skipped")] == 0
+    assert wh.read("bronze", "courses_raw").filter("course_id = 102").collect()[0].course_title == 'Art, "Intro"'
+    got = _status(layers.silver_load(spark, wh))
+    assert got["students"] == (5, 5) and got["payments"] == (6, 6)
