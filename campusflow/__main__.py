@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     q = sub.add_parser("report", help="run one job over the landing folder and store its rows")
     q.add_argument("name")
     q.add_argument("--landing", required=True)
-    q.add_argument("--out", required=True, help="folder for the Parquet result")
+    q.add_argument("--out", required=True, help="new folder for the Parquet result")
     return p
 
 
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = get_session(args.master)
     if args.command == "report":
-        getattr(queries, args.name)(spark, args.landing).write.mode("overwrite").parquet(args.out)
+        getattr(queries, args.name)(spark, args.landing).write.mode("errorifexists").parquet(args.out)
         return
     if not args.warehouse:
         raise SystemExit("--warehouse is required for layer jobs")

@@ -55,8 +55,11 @@ def read_csv(
     return conform_to_schema(df, schema, strict=False) if schema is not None else df
 
 
-def write_csv_folder(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV part files in the export dialect."""
+def write_csv_folder(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headered CSV part files in the export dialect.
+
+    By default the folder must not exist yet, so nothing already there is replaced.
+    """
     (
         df.write.mode(mode)
         .options(**_DIALECT)

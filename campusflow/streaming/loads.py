@@ -109,7 +109,7 @@ def start_silver_stream(
 
 
 def stream_silver(wh: Warehouse, e: Entity) -> DataFrame:
-    """The stream-fed silver table of ``e`` with its contract columns."""
+    """The stream-fed silver table of ``e`` with its declared silver columns."""
     return wh.read(SILVER, e.name).select(*e.columns)
 
 
