@@ -7,8 +7,8 @@ a student's candidates are the courses with the highest predicted preference.
 Exactly ``k`` unseen courses are returned per student, fewer only when fewer unseen
 courses have any interaction at all (a course nobody has touched has no factors). A
 student who has seen ``s`` courses needs ``k + s`` candidates to be sure of ``k``
-unseen ones, so students are grouped in bands of history length (1, 2, 3-4, 5-8, ...)
-and each band asks ALS's blocked top-k for ``k + 2^band`` candidates. That is exact,
+unseen ones, so students are grouped in bands of history length (up to 16, 17-32,
+33-64, ...) and each band asks ALS's blocked top-k for ``k + 2^band`` candidates. That is exact,
 and the candidates stay within twice (students × k + interactions): no list of all
 student-course pairs is built, and a student with a long history costs only their own
 candidates. The number of bands is logarithmic in the longest history.
@@ -20,6 +20,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Histories of up to 2^FLOOR_BAND courses share one request; most students are in it.
+FLOOR_BAND = 4
+
 
 def interactions(silver) -> DataFrame:
     courses = silver.courses.select("course_id")
@@ -73,7 +76,7 @@ def recommend_unseen(model: ALSModel, pairs: DataFrame, k: int = 5) -> DataFrame
     seen = pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("seen"))
     banded = seen.select(
         F.col("student_id").cast("int").alias("student_id"),
-        F.ceil(F.log2(F.col("seen"))).cast("int").alias("band"),
+        F.greatest(F.ceil(F.log2(F.col("seen"))), F.lit(FLOOR_BAND)).cast("int").alias("band"),
     ).cache()
     bands = sorted(r[0] for r in banded.select("band").distinct().collect())
     parts = [

@@ -15,6 +15,7 @@ from campusflow.operators.dedup import keep_first
 from campusflow.plans.marts import MARTS
 from campusflow.plans.silver import Silver
 
+# Made-up text cells: missing tokens, case and space variants, commas and accents.
 TEXT = st.one_of(st.none(), st.sampled_from(list(MISSING_TOKENS[:6]) + ["IN", " IN", "in", "Ünï", "a,b"]))
 
 raw_students = st.lists(

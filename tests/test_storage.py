@@ -101,6 +101,7 @@ def test_conform_binds_by_name_rounds_and_rejects_unknown(spark):
         conform_to_schema(spark.createDataFrame([(1,)], "mystery int"), PAYMENTS.schema)
 
 
+# Made-up cells for the test: quotes, commas, line breaks, other scripts and tokens.
 ODD_TEXT = [
     (1, 'Art, "Intro"', "line one\nline two", " padded "),
     (2, "Ünïcødé 日本語", "", "NA"),
