@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import utc_year
+from campusflow.operators.dedup import keep_first
 from campusflow.plans.silver import Silver
 
 TOTAL = "decimal(28,2)"
@@ -381,11 +382,7 @@ def top_instructors(s: Silver, gold: Mapping[str, DataFrame] | None = None) -> D
     )
     return s.instructors.select("instructor_id", F.col("name").alias("instructor_name")).join(
         per_instructor, "instructor_id"
-    ).select("instructor_id", "instructor_name", _cast_total("amount_sum", "total_revenue"))
-
-
-def _cast_total(c: str, alias: str) -> Column:
-    return F.col(c).cast(TOTAL).alias(alias)
+    ).select("instructor_id", "instructor_name", F.col("amount_sum").cast(TOTAL).alias("total_revenue"))
 
 
 def course_difficulty_distribution(
@@ -418,8 +415,6 @@ def top_course_per_year(s: Silver, gold: Mapping[str, DataFrame] | None = None)
     status) paid in that year. The per-year pick is ``row_number() == 1``, which Spark
     pre-reduces on the map side, so a year is never gathered whole into one task.
     """
-    from campusflow.operators.dedup import keep_first
-
     per_year = (
         s.enrollments.filter(F.col("enrollment_date").isNotNull())
         .groupBy(F.year("enrollment_date").alias("year"), "course_id")
