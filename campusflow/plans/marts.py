@@ -288,28 +288,32 @@ def enrollments_per_instructor(
 
 
 def _dashboard_table(s: Silver, fanout: bool) -> DataFrame:
-    """One summary row, built as a union of one-row aggregates folded by a final aggregate."""
+    """One summary row from a single per-course pass over enrollments of known students.
+
+    Each course id with such enrollments yields one row carrying its enrollment count,
+    whether it is a silver course, whether its instructor is a silver instructor and its
+    payment sum; one global aggregate folds those rows. The student count is a second
+    one-row aggregate, stacked with ``unionByName`` and folded (no cross join).
+    """
     known = s.enrollments.join(s.students.select("student_id"), "student_id", "left_semi")
-    k_per_course = known.groupBy("course_id").agg(F.count(F.lit(1)).alias("k"))
-    reached = s.courses.select("course_id", "instructor_id").join(
-        k_per_course.select("course_id"), "course_id", "left_semi"
+    per_course = known.groupBy("course_id").agg(F.count(F.lit(1)).alias("k"))
+    courses = s.courses.select("course_id", "instructor_id", F.lit(True).alias("is_course"))
+    instructors = s.instructors.select("instructor_id", F.lit(True).alias("is_instructor"))
+    amounts = s.payments.groupBy("course_id").agg(F.sum("amount").alias("s"))
+    rows = (
+        per_course.join(courses, "course_id", "left")
+        .join(instructors, "instructor_id", "left")
+        .join(amounts, "course_id", "left")
     )
-    amount_per_course = s.payments.groupBy("course_id").agg(F.sum("amount").alias("s"))
-    revenue_rows = amount_per_course.join(k_per_course, "course_id")
     term = F.col("s") * F.col("k") if fanout else F.col("s")
-    parts = [
-        s.students.agg(F.count(F.lit(1)).alias("total_students")),
-        reached.join(s.instructors.select("instructor_id"), "instructor_id", "left_semi").agg(
-            F.countDistinct("instructor_id").alias("total_instructors")
-        ),
-        reached.agg(F.count(F.lit(1)).alias("total_courses")),
-        k_per_course.agg(F.sum("k").alias("total_enrollments")),
-        revenue_rows.agg(_sum_money(term).alias("total_revenue")),
-    ]
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p, allowMissingColumns=True)
-    return combined.agg(
+    facts = rows.agg(
+        F.countDistinct(F.when(F.col("is_instructor"), F.col("instructor_id"))).alias("total_instructors"),
+        F.count(F.when(F.col("is_course"), 1)).alias("total_courses"),
+        F.sum("k").alias("total_enrollments"),
+        _sum_money(term).alias("total_revenue"),
+    )
+    people = s.students.agg(F.count(F.lit(1)).alias("total_students"))
+    return people.unionByName(facts, allowMissingColumns=True).agg(
         F.coalesce(F.max("total_students"), F.lit(0)).cast("bigint").alias("total_students"),
         F.coalesce(F.max("total_instructors"), F.lit(0)).cast("bigint").alias("total_instructors"),
         F.coalesce(F.max("total_courses"), F.lit(0)).cast("bigint").alias("total_courses"),
