@@ -182,31 +182,39 @@ def weekly_counts(wh: Warehouse, e: Entity) -> DataFrame:
     )
 
 
-LATENESS = "10 days"
+LATENESS_DAYS = 10
+_DAY_MICROS = 86_400_000_000
 
 
-def hourly_minutes_updater(activity: Entity, lateness: str = LATENESS) -> Updater:
+def hourly_minutes_updater(activity: Entity, lateness_days: int = LATENESS_DAYS) -> Updater:
     """Hourly watched minutes per course by event time, with late rows set aside.
 
     A row counts for its hour window [h, h+1) only if it landed (ingested_at) no later
-    than the window end plus ``lateness``; later rows go to a side table. Each load's
-    per-window contribution is stored once. A window is final when the newest landing
-    time seen is past its end plus ``lateness``: no counted row can still arrive, and
-    it is then written once to the final table.
+    than the window end plus ``lateness_days``; later rows go to a side table. Each
+    load's per-window contribution is stored once. A window is final once the newest
+    landing time seen (the horizon) is past its end plus the lateness: no counted row
+    can still arrive. Each load records its horizon, and only the windows that became
+    final since the previous horizon are aggregated and written, once, to the final
+    table, so a load's work does not grow with the history of windows.
     """
+    lateness = lateness_days * _DAY_MICROS
+    horizon_schema = T.StructType(
+        [T.StructField("batch_id", T.IntegerType()), T.StructField("horizon", T.LongType())]
+    )
 
     def update(wh: Warehouse, batches: Sequence[int]) -> None:
         landed = _tagged(wh, activity, batches)
         rows = landed.filter(F.col("course_id").isNotNull() & F.col("activity_ts").isNotNull()).withColumn(
             "w", F.window("activity_ts", "1 hour")
         )
-        deadline = F.col("w.end") + F.expr(f"INTERVAL {lateness}")
-        late = rows.filter(F.col("ingested_at") > deadline).select(
+        deadline = F.unix_micros(F.col("w.end")) + F.lit(lateness)
+        on_time = F.unix_micros(F.col("ingested_at")) <= deadline
+        late = rows.filter(~on_time).select(
             "activity_id", "course_id", "activity_ts", "ingested_at", F.col("w.end").alias("window_end"), LOAD_BATCH
         )
         append_new(wh, late, STREAM, "late_activity", ["activity_id"], late.schema)
         contrib = (
-            rows.filter(F.col("ingested_at") <= deadline)
+            rows.filter(on_time)
             .groupBy(F.col(LOAD_BATCH).alias("batch_id"), "course_id", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"))
             .agg(
@@ -218,11 +226,31 @@ def hourly_minutes_updater(activity: Entity, lateness: str = LATENESS) -> Update
             wh, contrib, STREAM, "hourly_minutes_by_load", ["batch_id", "course_id", "window_start"], contrib.schema
         )
         # Loads arrive in order, so the newest landing time of this load bounds all earlier ones.
-        horizon = landed.agg(F.max("ingested_at")).first()[0]
+        horizon = landed.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
         if horizon is None:
             return
-        complete = hourly_minutes(wh).filter(
-            F.col("window_end") + F.expr(f"INTERVAL {lateness}") < F.lit(horizon)
+        previous = None
+        if wh.exists(STREAM, "hourly_horizon"):
+            previous = (
+                wh.read(STREAM, "hourly_horizon")
+                .filter(F.col("batch_id") < min(batches))
+                .agg(F.max("horizon"))
+                .first()[0]
+            )
+        marks = wh.spark.createDataFrame([(max(batches), int(horizon))], horizon_schema)
+        append_new(wh, marks, STREAM, "hourly_horizon", ["batch_id"], horizon_schema)
+        # Plain comparisons on window_end with folded literals reach the Parquet scan.
+        newly = F.col("window_end") < F.timestamp_micros(F.lit(int(horizon) - lateness))
+        if previous is not None:
+            newly = newly & (F.col("window_end") >= F.timestamp_micros(F.lit(int(previous) - lateness)))
+        complete = (
+            wh.read(STREAM, "hourly_minutes_by_load")
+            .filter(newly)
+            .groupBy("course_id", "window_start", "window_end")
+            .agg(
+                F.sum("events").cast("bigint").alias("events"),
+                F.sum("total_minutes").cast("decimal(28,2)").alias("total_minutes"),
+            )
         )
         append_new(wh, complete, STREAM, "hourly_minutes_final", ["course_id", "window_start"], complete.schema)
 

@@ -189,3 +189,43 @@ def test_bronze_from_announced_csv_files(spark, wh, scratch_dir):
     assert wh.read("bronze", "courses_raw").filter("course_id = 102").collect()[0].course_title == 'Art, "Intro"'
     got = _status(layers.silver_load(spark, wh))
     assert got["students"] == (5, 5) and got["payments"] == (6, 6)
+
+
+def test_hourly_windows_final_once_and_late_rows_aside(spark, wh, scratch_dir):
+    from datetime import datetime
+
+    from campusflow.entities import ACTIVITY
+
+    def row(aid, course, minutes, ts, landed, batch, line):
+        # Made-up activity rows for the test.
+        return (aid, 1, course, Decimal(minutes), 50.0, 50.0, datetime.fromisoformat(ts),
+                datetime.fromisoformat(landed), batch, f"landing/activity/{batch}.csv", line)
+
+    loads_rows = [
+        [row(1, 1, "5.00", "2023-01-01 10:15:00", "2023-01-02 03:00:00", 20230102, 2),
+         row(2, 1, "3.00", "2023-01-01 10:45:00", "2023-01-02 03:00:00", 20230102, 3),
+         row(3, 1, "9.00", "2022-12-01 09:00:00", "2023-01-02 03:00:00", 20230102, 4)],
+        [row(4, 1, "2.00", "2023-01-01 10:20:00", "2023-01-16 03:00:00", 20230116, 2),
+         row(5, 2, "7.00", "2023-01-15 08:10:00", "2023-01-16 03:00:00", 20230116, 3)],
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        folder = os.path.join(scratch_dir, "landing_activity")
+        checkpoint = os.path.join(scratch_dir, "ckpt_activity")
+        updater = loads.hourly_minutes_updater(ACTIVITY)
+        for rows in loads_rows:
+            spark.createDataFrame(rows, ACTIVITY.raw_schema).coalesce(1).write.mode("append").parquet(folder)
+            q = loads.start_silver_stream(wh, loads.read_landing_stream(spark, folder, ACTIVITY), ACTIVITY,
+                                          checkpoint, [updater])
+            q.awaitTermination()
+        final = [(r.course_id, r.window_start.isoformat(), r.events, r.total_minutes)
+                 for r in wh.read("gold_stream", "hourly_minutes_final").collect()]
+        every = {(r.course_id, r.window_start.isoformat()): (r.events, r.total_minutes)
+                 for r in loads.hourly_minutes(wh).collect()}
+        late = sorted(r.activity_id for r in wh.read("gold_stream", "late_activity").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert final == [(1, "2023-01-01T10:00:00", 2, Decimal("8.00"))]
+    assert every == {(1, "2023-01-01T10:00:00"): (2, Decimal("8.00")), (2, "2023-01-15T08:00:00"): (1, Decimal("7.00"))}
+    assert late == [3, 4]
