@@ -128,37 +128,37 @@ def student_activity_summary_perf(
 
 
 def _instructor_performance(s: Silver, fanout: bool) -> DataFrame:
+    """Per instructor with courses: distinct enrolled students and course revenue.
+
+    Both branches start from the same two frames, used with the same columns: the
+    taught courses with the instructor's name, and enrollments folded per (course,
+    student). Spark then shares their exchanges instead of computing them twice.
+    """
     teaching = s.courses.select("course_id", "instructor_id").join(
-        s.instructors.select("instructor_id"), "instructor_id"
+        s.instructors.select("instructor_id", F.col("name").alias("instructor_name")), "instructor_id"
     )
+    pairs = s.enrollments.groupBy("course_id", "student_id").agg(F.count(F.lit(1)).alias("n"))
     revenue_per_course = s.payments.groupBy("course_id").agg(F.sum("amount").alias("amount_sum"))
-    rows = teaching.join(revenue_per_course, "course_id")
+    per_course = teaching.join(revenue_per_course, "course_id", "left")
     if fanout:
-        enroll_rows = s.enrollments.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_enroll"))
-        rows = rows.join(enroll_rows, "course_id", "left")
+        enrolled = pairs.groupBy("course_id").agg(F.sum("n").alias("n_enroll"))
+        per_course = per_course.join(enrolled, "course_id", "left")
         term = F.col("amount_sum") * _m(F.col("n_enroll"))
     else:
         term = F.col("amount_sum")
-    revenue = rows.groupBy("instructor_id").agg(_sum_money(term).alias("total_revenue"))
+    keys = ["instructor_id", "instructor_name"]
+    revenue = per_course.groupBy(*keys).agg(_sum_money(term).alias("total_revenue"))
     students = (
-        s.enrollments.filter(F.col("student_id").isNotNull())
-        .select("course_id", "student_id")
-        .distinct()
+        pairs.filter(F.col("student_id").isNotNull() & (F.col("n") > 0))
         .join(teaching, "course_id")
-        .groupBy("instructor_id")
+        .groupBy(*keys)
         .agg(F.countDistinct("student_id").alias("total_students"))
     )
-    return (
-        s.instructors.select("instructor_id", F.col("name").alias("instructor_name"))
-        .join(teaching.select("instructor_id"), "instructor_id", "left_semi")
-        .join(students, "instructor_id", "left")
-        .join(revenue, "instructor_id", "left")
-        .select(
-            "instructor_id",
-            "instructor_name",
-            F.coalesce(F.col("total_students"), F.lit(0)).cast("bigint").alias("total_students"),
-            "total_revenue",
-        )
+    return revenue.join(students, keys, "left").select(
+        "instructor_id",
+        "instructor_name",
+        F.coalesce(F.col("total_students"), F.lit(0)).cast("bigint").alias("total_students"),
+        "total_revenue",
     )
 
 
