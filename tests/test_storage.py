@@ -171,3 +171,17 @@ def test_announced_csv_files_are_read_once_and_missing_ones_reported(spark, scra
         "01-02/courses_raw_000.csv"[-22:]: ("loaded", 2), "01-09/courses_raw_000.csv"[-22:]: ("skipped", 0)}
     with pytest.raises(Exception, match="never arrived"):
         read_announced_csv(spark, manifest, root, "courses", COURSES.schema, on_missing="error")
+
+
+def test_ingest_status_reports_skips_and_fails_in_error_mode(spark):
+    from campusflow.operators.quality import ingest_status
+    from campusflow.sources.csv import MissingInputError
+
+    manifest = spark.createDataFrame(
+        [("a.csv", "students", 1), ("b.csv", "students", 1)], "file_path string, entity string, batch_id int"
+    )
+    delivered = spark.createDataFrame([("a.csv", 3), ("c.csv", 2)], "file_path string, rows bigint")
+    got = {r.file_path: (r.status, r.rows) for r in ingest_status(manifest, delivered).collect()}
+    assert got == {"a.csv": ("loaded", 3), "b.csv": ("skipped", 0)}
+    with pytest.raises(MissingInputError):
+        ingest_status(manifest, delivered, on_missing="error")
