@@ -62,8 +62,9 @@ def read_records(spark: SparkSession, folder: str, file_name: str = r"([^/]+)$")
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file, content in zip(batch["file"], batch["content"]):
-                rows = pd.DataFrame(archive_records(content), columns=["offset", "length", "hash"])
-                yield rows.assign(file=file)[["file", "offset", "length", "hash"]]
+                rows = [(file, *record) for record in archive_records(content)]
+                texts = pd.DataFrame(rows, columns=["file", "offset", "length", "hash"], dtype=object)
+                yield texts.astype({"offset": "int64", "length": "int64"})
 
     files = spark.read.format("binaryFile").load(folder)
     return files.select(F.regexp_extract("path", file_name, 1).alias("file"), "content").mapInPandas(

@@ -249,7 +249,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -
 
     @F.pandas_udf("string")
     def article(pages_html: pd.Series) -> pd.Series:
-        return pages_html.map(main_text)
+        return pd.Series([main_text(html) for html in pages_html], dtype=object)
 
     texts = pages.withColumn(into, article(F.coalesce(F.col(html_col), F.lit(""))))
     return texts if into == html_col else texts.drop(html_col)

@@ -140,7 +140,7 @@ def pack(
                 documents = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part["text"].tolist())]
                 yield pd.DataFrame(
                     {
-                        "doc": part["doc"],
+                        "doc": part["doc"].astype(object),
                         "curve": curve_position(documents),
                         "width": int(narrow[-1]),
                         "tokens": [ids.astype(narrow).tobytes() for ids in documents],

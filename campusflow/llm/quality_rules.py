@@ -39,26 +39,10 @@ def policy_bits(policy: str) -> int:
     return sum(1 << positions[name] for name in POLICIES[policy])
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in three-word windows found twice or more in the text."""
-    windows = F.transform(
-        F.arrays_zip(
-            F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))).alias("a"),
-            F.slice(words, 2, 2147483647).alias("b"),
-            F.slice(words, 3, 2147483647).alias("c"),
-        ),
-        lambda w, at: F.when(w["a"].isNotNull(), F.struct(F.xxhash64(w["a"], w["b"], w["c"]).alias("h"), at.alias("at"))),
-    )
-    in_order = F.sort_array(windows, asc=False)
-    beside = F.arrays_zip(
-        in_order.alias("own"),
-        F.slice(in_order, 2, 2147483647).alias("next"),
-        F.concat(F.array(F.lit(None).cast("struct<h:bigint,at:int>")), in_order).alias("last"),
-    )
-    repeated = F.filter(beside, lambda w: (w["own"]["h"] == w["next"]["h"]) | (w["own"]["h"] == w["last"]["h"]))
-    places = F.sort_array(F.transform(repeated, lambda w: w["own"]["at"]))
+def _covered(places: Column) -> Column:
+    """Words in three-word windows that start at the given places, each counted once."""
     return F.aggregate(
-        places,
+        F.sort_array(places),
         F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last")),
         lambda so_far, at: F.struct(
             (so_far["covered"] + F.least(F.lit(3), at - so_far["last"])).alias("covered"), at.alias("last")
@@ -72,25 +56,45 @@ def with_ledger(docs: DataFrame, text_col: str = "text", into: str = "quality_le
 
     Words are separated by ASCII white space. A null text is measured as one without words;
     such a text fails ``few_words`` alone. A column already named ``into`` is replaced.
+
+    Repeated three-word windows are found by their hashes. Only texts that have any pay for
+    sorting them. Intermediate results are columns of their own, named after ``into``, so
+    that Spark computes each once.
     """
+    words, lines, windows, ordered = (f"{into} {part}" for part in ("words", "lines", "windows", "ordered"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.array_remove(F.split(text, SPACES), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))) > 0)
-    steps = docs.withColumn(into, F.struct(words.alias("words"), lines.alias("lines")))
-    part = F.col(into)
-    steps = steps.withColumn(
-        into,
-        F.struct(
-            F.size(part["words"]).cast("long").alias("n_words"),
-            F.length(F.array_join(part["words"], "")).cast("long").alias("word_chars"),
-            (F.size(F.split(text, r"[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
-            F.size(part["lines"]).cast("long").alias("n_lines"),
-            (F.size(part["lines"]) - F.size(F.array_distinct(part["lines"]))).cast("long").alias("n_dup_lines"),
-            _repeated_words(part["words"]).cast("long").alias("n_repeat_words"),
-        ),
+    after = F.slice(F.col(words), F.lit(2), F.size(words)), F.slice(F.col(words), F.lit(3), F.size(words))
+    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    equal_neighbours = F.zip_with(
+        F.col(ordered), F.slice(F.col(ordered), F.lit(2), F.size(ordered)),
+        lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])),
     )
+    measured = (
+        docs.withColumn(words, F.array_remove(F.split(text, SPACES), ""))
+        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn(windows, F.transform(F.arrays_zip(words, *after), lambda window: F.xxhash64(window)))
+        .withColumn(windows, F.slice(F.col(windows), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))))
+        .withColumn(
+            ordered,
+            F.when(repeats, F.sort_array(F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))),
+        )
+        .withColumn(
+            into,
+            F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                (F.size(F.split(text, r"[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
+                F.size(lines).cast("long").alias("n_lines"),
+                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                F.coalesce(_covered(F.array_distinct(F.flatten(F.array_compact(equal_neighbours)))), F.lit(0))
+                .cast("long").alias("n_repeat_words"),
+            ),
+        )
+        .drop(words, lines, windows, ordered)
+    )
+    part = F.col(into)
     bits = [F.when(fails(part), F.lit(1 << i)).otherwise(0) for i, (_, fails) in enumerate(RULES)]
-    return steps.withColumn(into, part.withField("failed", reduce(lambda a, b: a.bitwiseOR(b), bits)))
+    return measured.withColumn(into, part.withField("failed", reduce(lambda a, b: a.bitwiseOR(b), bits)))
 
 
 def passes(policy: str, ledger: str = "quality_ledger") -> Column:

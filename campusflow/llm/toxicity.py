@@ -1,20 +1,25 @@
-"""Toxicity scores from two class-conditional Kneser-Ney language models.
-
-One model is trained on texts labelled toxic, one on ordinary texts. Both predict a
-letter from the three characters before it, so derived and inflected forms of an insult
-are recognised by their stem. Rare letter sequences back off to counts that the two
-models share, which keeps them from counting as evidence for either side.
-
-A text is judged by its most suspicious passage: the log-likelihoods under both models
-are compared over windows of fixed length, divided by that length. A few insults in a
-long text therefore weigh as much as in a short one.
-
-Letters are mapped to 31 codes and everything else to a word boundary, so a model is a
-table of 32^4 numbers however large the corpus is.
+"""Toxicity scores from class-conditional Kneser-Ney language models.
+
+Two pairs of models are trained, each with one model of texts labelled toxic and one of
+ordinary texts. One pair predicts letters from the three characters before them, which
+recognises an insult in forms never seen before. The other predicts whole words, which
+tells apart expressions made of ordinary syllables. Rare letter sequences and words back
+off to counts that both classes share, which keeps them from counting as evidence for
+either side.
+
+A text is judged by its most suspicious passage: log-likelihoods under both models of a
+pair are compared over windows of fixed length, six characters or one word, divided by that
+length. A few insults in a long text therefore weigh as much as in a short one.
+
+Letters are mapped to 31 codes and everything else to a word boundary, so the letter models
+are a table of 32^4 numbers however large the corpus is. Of the words, those in more than
+``RARE`` of the labelled texts are kept.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,15 +28,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.common import labelled_texts
+from campusflow.llm.common import labelled_texts, settled
 
 CODES = 32
 ORDER = 4
 CELLS = CODES**ORDER
-DISCOUNT = 0.75
-WINDOW = 8
+DISCOUNT = 1.5  # taken off every count, or the whole count where it is less
+WINDOW = 6
+RARE = 3  # discount on the number of texts with a word
 CALIBRATION_FOLDS = 4
 SLICE = 1 << 22  # characters handled at once, which bounds memory for very long texts
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 @cache
@@ -78,8 +85,8 @@ def _passage_score(ratios: np.ndarray, text: str) -> float:
 def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Kneser-Ney estimate of the last character given those before it, interpolated with ``lower``."""
     total = counts.sum(-1, keepdims=True)
-    kinds = (counts > 0).sum(-1, keepdims=True)
-    estimate = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * lower) / np.maximum(total, 1)
+    discounts = np.minimum(counts, DISCOUNT)
+    estimate = (counts - discounts + discounts.sum(-1, keepdims=True) * lower) / np.maximum(total, 1)
     return np.where(total > 0, estimate, lower)
 
 
@@ -110,16 +117,47 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"gram": seen, "ordinary": counts[0, seen], "toxic": counts[1, seen]})
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen = (Counter(), Counter())
+    for batch in batches:
+        for text, label in zip(batch["text"], batch["label"]):
+            seen[label].update(set(_WORD.findall(text.lower())))
+    words = list(seen[0] | seen[1])
+    names = pd.Series(words, dtype=object)
+    yield pd.DataFrame({"word": names, "ordinary": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
+
+
+def word_ratios(words: pd.DataFrame, totals: np.ndarray, backoff: np.ndarray) -> dict[str, float]:
+    """Log-likelihood ratio toxic : ordinary of words that are more than ``RARE``.
+
+    ``words`` has the numbers of ordinary and toxic texts with each word, ``totals`` their
+    sums over all words and ``backoff`` the sums of what the discount takes off them.
+    """
+    if not len(words) or (totals == 0).any():
+        return {}
+    counts = words[["ordinary", "toxic"]].to_numpy(float)
+    shared = counts.sum(1, keepdims=True) / totals.sum()
+    logs = np.log((np.maximum(counts - RARE, 0) + backoff * shared) / totals)
+    return dict(zip(words["word"], logs[:, 1] - logs[:, 0]))
+
+
 class ToxicityModel:
-    """Likelihood ratios and the logistic curve that turns a passage score into a probability."""
+    """Likelihood ratios of letter sequences and words, and the logistic curve over passage scores."""
 
-    def __init__(self, ratios: np.ndarray, slope: float, intercept: float):
-        self.ratios, self.slope, self.intercept = ratios.astype(np.float32), slope, intercept
+    def __init__(self, letters: np.ndarray, words: dict[str, float]):
+        self.letters, self.words = letters.astype(np.float32), words
+        self.curve = np.zeros(3)
+
+    def evidence(self, text: str | None) -> tuple[float, float]:
+        """Highest mean ratio over passages of letters, and over single words."""
+        text = text or ""
+        ratio = self.words.get
+        return _passage_score(self.letters, text), max((ratio(w, 0.0) for w in _WORD.findall(text.lower())), default=0.0)
 
     def probabilities(self, texts: pd.Series) -> pd.Series:
         """Probability that each text is toxic; null and empty texts are scored as empty."""
-        raw = np.array([_passage_score(self.ratios, t or "") for t in texts], float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(self.slope * raw + self.intercept, -30, 30))))
+        found = np.array([(*self.evidence(t), 1.0) for t in texts]).reshape(-1, 3)
+        return pd.Series(1 / (1 + np.exp(-np.clip(found @ self.curve, -30, 30))))
 
     def score(self, text_col: str) -> Column:
         """Column of toxicity probabilities of a text column."""
@@ -131,60 +169,60 @@ class ToxicityModel:
         return toxicity(F.col(text_col))
 
 
-def _logistic(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a one-dimensional logistic fit, lightly regularised.
+def _logistic(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic fit with a constant, lightly regularised.
 
-    Both classes weigh the same and targets are softened by their counts, so separable
-    scores give a finite slope.
+    Targets are softened by the classes' counts, so separable evidence gives finite weights.
     """
+    design = np.column_stack([evidence, np.ones(len(evidence))])
+    beta = np.zeros(design.shape[1])
     positive, negative = labels.sum(), (1 - labels).sum()
     if not positive or not negative:
-        share = (positive + 1) / (positive + negative + 2)
-        return 0.0, float(np.log(share / (1 - share)))
+        beta[-1] = np.log((positive + 1) / (negative + 1))
+        return beta
     target = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
-    weight = np.where(labels == 1, 0.5 / positive, 0.5 / negative)
-    design = np.column_stack([raw, np.ones_like(raw)])
-    beta = np.zeros(2)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (weight * (p - target)) + 1e-4 * beta
-        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-4 * np.eye(2)
+        gradient = design.T @ (p - target) / len(design) + 1e-4 * beta
+        hessian = (design * (p * (1 - p))[:, None]).T @ design / len(design) + 1e-4 * np.eye(len(beta))
         step = np.linalg.solve(hessian, gradient)
         beta -= step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:
             break
-    return max(float(beta[0]), 0.0), float(beta[1])
+    return beta
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_labelled: int = 20_000, id_col: str = "doc_id"
 ) -> ToxicityModel:
-    """Train both language models on at most ``max_labelled`` labelled texts.
+    """Train the language models on at most ``max_labelled`` labelled texts.
 
     Three quarters of them, by id, are counted; the rest fix the probability curve, since
-    the models know the counted texts too well. Tasks send the counts of sequences, never
-    texts, and Spark sums them. With no labelled texts every score is one half.
+    the models know the counted texts too well. Tasks send counts, never texts, and Spark
+    sums them. With no labelled texts every score is one half.
     """
     texts = labelled_texts(docs, labels, label_col, max_labelled, id_col)
-    fold = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS))
-    counted = (
-        texts.where(fold != 0)
-        .select("text", "label")
-        .mapInPandas(_count_grams, "gram long, ordinary long, toxic long")
-        .groupBy("gram")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toPandas()
-    )
+    texts = settled(texts.withColumn("held", F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0))
+    counted = texts.where(~F.col("held")).select("text", "label")
+    both = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
+    grams = counted.mapInPandas(_count_grams, "gram long, ordinary long, toxic long").groupBy("gram").agg(*both).toPandas()
     counts = np.zeros((2, CELLS))
-    counts[0, counted["gram"]] = counted["ordinary"]
-    counts[1, counted["gram"]] = counted["toxic"]
-    model = ToxicityModel(likelihood_ratios(counts), 1.0, 0.0)
-    ratios = model.ratios
-
-    @F.pandas_udf("double")
-    def passage(part: pd.Series) -> pd.Series:
-        return pd.Series([_passage_score(ratios, t) for t in part], dtype=float)
-
-    held = texts.where(fold == 0).select(passage("text").alias("raw"), "label").toPandas()
-    model.slope, model.intercept = _logistic(held["raw"].to_numpy(float), held["label"].to_numpy(float))
+    counts[0, grams["gram"]] = grams["ordinary"]
+    counts[1, grams["gram"]] = grams["toxic"]
+    words = settled(counted.mapInPandas(_count_words, "word string, ordinary long, toxic long").groupBy("word").agg(*both))
+    sums = words.select(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("ordinary", "toxic")],
+        *[F.coalesce(F.sum(F.least(c, F.lit(RARE))), F.lit(0)) for c in ("ordinary", "toxic")],
+    ).first()
+    frequent = words.where(F.col("ordinary") + F.col("toxic") > RARE).toPandas()
+    totals, backoff = np.array(sums[:2], float), np.array(sums[2:], float)
+    model = ToxicityModel(likelihood_ratios(counts), word_ratios(frequent, totals, backoff))
+
+    @F.pandas_udf("array<double>")
+    def evidence(part: pd.Series) -> pd.Series:
+        return pd.Series([list(model.evidence(t)) for t in part], dtype=object)
+
+    held = texts.where("held").select(evidence("text").alias("found"), "label").toPandas()
+    if len(held):
+        model.curve = _logistic(np.stack(held["found"].to_numpy()), held["label"].to_numpy(float))
     return model
