@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from campusflow.llm.common import settled
 
-BITS = 128
+BITS = 256
 PIECE = 16
 PIECES = BITS // PIECE
 SURE = 2 * PIECES - 1  # bits within which one-bit variants of the substrings find every code
@@ -96,8 +96,13 @@ class _Block:
         near = _distances(codes[query], self.codes[row]) <= SURE
         return query[near], row[near]
 
-    def best(self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-        """The ``k`` best of the pairs per query by exact inner product, leaving out a query's own row."""
+    def best(
+        self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | None = None
+    ) -> pd.DataFrame:
+        """The ``k`` best of the pairs per query by exact inner product, leaving out a query's own row.
+
+        ``least`` is a score per query that ``k`` pairs are known to reach.
+        """
         other = self.ids[row] != ids[query]
         query, row = query[other], row[other]
         score = np.concatenate(
@@ -107,6 +112,9 @@ class _Block:
                 for i in range(0, len(row), PAIRS_AT_ONCE)
             ]
         )
+        if least is not None:
+            high = score >= least[query]
+            query, row, score = query[high], row[high], score[high]
         order = np.lexsort((self.ids[row], -score, query))
         query, row, score = query[order], row[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -124,7 +132,7 @@ class _Block:
         lengths = np.linalg.norm(vectors, axis=1) * longest
         radius = np.where(full, _radius(np.where(full, worst, 0) / lengths), BITS)
         query, row = np.nonzero(away <= radius[:, None])
-        return self.best(query, row, ids, vectors, k)
+        return self.best(query, row, ids, vectors, k, np.where(full, worst, -np.inf))
 
 
 def nearest_neighbours(
