@@ -25,32 +25,41 @@ SEQUENCE = 4096
 BUCKETS = 256
 DIMENSIONS = 4
 LEVEL_BITS = 15
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_500_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but for the apostrophe, which can belong to a word
 TEXTS_AT_ONCE = 200
 
 
-class WordEncoder:
-    """Token ids of texts, for tokenizers that treat words separated by white space apart.
+class WordEncoder(dict):
+    """Token ids of words, as bytes, for tokenizers that treat letters, marks and white space apart.
 
-    Frequent words are encoded once and remembered, up to ``KNOWN_WORDS``.
+    The first ``KNOWN_WORDS`` words are remembered, which covers the frequent ones. A word
+    with marks at its end or in capitals is put together from the ids of its parts.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        self.ids = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        lower = self.tokenizer.encode("Aa", add_special_tokens=False).ids == self.tokenizer.encode("aa", add_special_tokens=False).ids
+        self.fold = str.lower if lower else str
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        plain = self.fold(letters) if letters.isascii() else letters
+        if plain != word and plain.isalpha():
+            found = self[plain] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+        else:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.ids).tobytes()
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), self.ids)
 
 
 @cache
@@ -85,7 +94,7 @@ def hilbert_index(cells: np.ndarray, bits: int = LEVEL_BITS) -> np.ndarray:
 def curve_position(documents: list[np.ndarray]) -> np.ndarray:
     """Hilbert key of each document, from hashed token counts projected to ``DIMENSIONS``."""
     directions = np.random.default_rng(5).normal(size=(BUCKETS, DIMENSIONS))
-    counts = np.array([np.bincount((ids * np.uint32(2654435761)) >> np.uint32(24), minlength=BUCKETS) for ids in documents], float)
+    counts = np.array([np.bincount((ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(24), minlength=BUCKETS) for ids in documents], float)
     counts = np.sqrt(counts)
     points = counts @ directions / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     return hilbert_index(np.clip((points / 8 + 0.5) * (1 << LEVEL_BITS), 0, (1 << LEVEL_BITS) - 1))
@@ -133,17 +142,16 @@ def pack(
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer)
-        narrow = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[at : at + TEXTS_AT_ONCE]
-                documents = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part["text"].tolist())]
+                documents = [np.append(encoder.encode(text), encoder.ids.type(end_id)) for text in part["text"]]
                 yield pd.DataFrame(
                     {
                         "doc": part["doc"].astype(object),
                         "curve": curve_position(documents),
-                        "width": int(narrow[-1]),
-                        "tokens": [ids.astype(narrow).tobytes() for ids in documents],
+                        "width": encoder.ids.itemsize,
+                        "tokens": [ids.tobytes() for ids in documents],
                     }
                 )
 
