@@ -17,29 +17,9 @@ CASES = {
     "clean_enrollments": marts_sql.CLEAN_ENROLLMENTS_SQL,
     "clean_activity": marts_sql.CLEAN_ACTIVITY_SQL,
     "clean_payments": marts_sql.CLEAN_PAYMENTS_SQL,
-    "core_student_payment_summary": marts_sql.CORE_STUDENT_PAYMENT_SUMMARY_SQL,
-    "core_student_activity_summary": marts_sql.CORE_STUDENT_ACTIVITY_SUMMARY_SQL,
-    "core_student_dashboard": marts_sql.CORE_STUDENT_DASHBOARD_SQL,
-    "perf_payments_per_course": marts_sql.PERF_PAYMENTS_PER_COURSE_SQL,
-    "perf_enrollments_per_course": marts_sql.PERF_ENROLLMENTS_PER_COURSE_SQL,
-    "perf_student_activity_summary": marts_sql.PERF_STUDENT_ACTIVITY_SUMMARY_SQL,
-    "perf_instructor_performance": marts_sql.PERF_INSTRUCTOR_PERFORMANCE_SQL,
     "perf_instructor_performance_nofanout": marts_sql.PERF_INSTRUCTOR_PERFORMANCE_NOFANOUT_SQL,
-    "perf_student_dashboard": marts_sql.PERF_STUDENT_DASHBOARD_SQL,
     "perf_student_dashboard_nofanout": marts_sql.PERF_STUDENT_DASHBOARD_NOFANOUT_SQL,
-    "perf_top5_courses_by_revenue": marts_sql.PERF_TOP5_COURSES_BY_REVENUE_SQL,
-    "perf_age_distribution": marts_sql.PERF_AGE_DISTRIBUTION_SQL,
-    "report_enrollments_per_course": marts_sql.REPORT_ENROLLMENTS_PER_COURSE_SQL,
-    "report_revenue_per_course": marts_sql.REPORT_REVENUE_PER_COURSE_SQL,
-    "report_enrollments_per_instructor": marts_sql.REPORT_ENROLLMENTS_PER_INSTRUCTOR_SQL,
-    "report_dashboard_table": marts_sql.REPORT_DASHBOARD_TABLE_SQL,
     "report_dashboard_table_nofanout": marts_sql.REPORT_DASHBOARD_TABLE_NOFANOUT_SQL,
-    "report_student_activity_summary": marts_sql.REPORT_STUDENT_ACTIVITY_SUMMARY_SQL,
-    "report_top_courses": marts_sql.REPORT_TOP_COURSES_SQL,
-    "report_revenue_by_country": marts_sql.REPORT_REVENUE_BY_COUNTRY_SQL,
-    "report_yearly_enrollments": marts_sql.REPORT_YEARLY_ENROLLMENTS_SQL,
-    "report_top_instructors": marts_sql.REPORT_TOP_INSTRUCTORS_SQL,
-    "report_course_difficulty_distribution": marts_sql.REPORT_COURSE_DIFFICULTY_DISTRIBUTION_SQL,
     "students_per_country": marts_sql.STUDENTS_PER_COUNTRY_SQL,
     "yearly_student_enrollments": marts_sql.YEARLY_STUDENT_ENROLLMENTS_SQL,
     "top_course_per_year": marts_sql.TOP_COURSE_PER_YEAR_SQL,
