@@ -22,7 +22,7 @@ def _require_checkpoints(df: DataFrame) -> None:
 
 
 def component_labels(
-    nodes: DataFrame, edges: DataFrame, node: str, via: str, max_rounds: int = 1000
+    nodes: DataFrame, edges: DataFrame, node: str, via: str
 ) -> DataFrame:
     """``(node, component_id)`` with the smallest node id of each component.
 
@@ -32,7 +32,7 @@ def component_labels(
     _require_checkpoints(nodes)
     links = edges.select(via, node).distinct().checkpoint()
     labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         offered = links.join(via_label, via).groupBy(node).agg(F.min("vlabel").alias("offer"))
         stepped = labels.join(offered, node, "left").select(
@@ -49,15 +49,14 @@ def component_labels(
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component_id")
+            return labels.withColumnRenamed("label", "component_id")
 
 
 def course_components(silver) -> DataFrame:
     """Per silver course, the smallest course_id of its co-enrollment component."""
     courses = silver.courses.select("course_id")
     edges = (
-        silver.enrollments.select("student_id", "course_id")
+        silver.enrollments.select("student_id", "course_id").distinct()
         .join(silver.students.select("student_id"), "student_id", "left_semi")
         .join(courses, "course_id", "left_semi")
     )

@@ -5,20 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.operators.conform import conform_to_schema
+from campusflow.operators.dedup import keep_first
 from campusflow.session import ensure_checkpoint_dir
 from campusflow.sources.warehouse import Warehouse
 
 
+def one_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with non-null keys, one for each key: the first in the order of its other columns."""
+    keyed = source.dropna(subset=list(keys))
+    others = [f.name for f in source.schema.fields if f.name not in keys and not isinstance(f.dataType, T.MapType)]
+    return keep_first(keyed, keys, others or keys)
+
+
 def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows with non-null keys that the target does not hold (a left anti join)."""
-    keyed = source
-    for k in keys:
-        keyed = keyed.filter(F.col(k).isNotNull())
-    return keyed.join(target.select(*keys), list(keys), "left_anti")
+    """Source rows, one per non-null key, whose key the target does not hold.
+
+    The target is first reduced to the keys it shares with the source. With a small source
+    that is a scan of the target's key columns without a shuffle.
+    """
+    held = target.select(*keys).join(source.select(*keys), list(keys), "left_semi")
+    return one_per_key(source, keys).join(held, list(keys), "left_anti")
 
 
 def append_new(
@@ -32,10 +41,7 @@ def append_new(
     """Append source rows whose non-null key the target lacks; creates the target when absent."""
     typed = conform_to_schema(source, schema, strict=False)
     if not wh.exists(layer, table):
-        first = typed
-        for k in keys:
-            first = first.filter(F.col(k).isNotNull())
-        wh.replace(first, layer, table)
+        wh.replace(one_per_key(typed, keys), layer, table)
         return
     wh.append(new_rows(typed, wh.read(layer, table), keys), layer, table)
 
@@ -50,17 +56,14 @@ def insert_if_absent(
 ) -> tuple[int, int]:
     """Append the source rows whose key is new; returns (inserted, total afterwards).
 
-    Null keys are rejected. The target is created with ``schema`` when absent and the
+    Null keys are rejected, and a key repeated in the source enters once. The target is created with ``schema`` when absent and the
     source is conformed to it by name. Rerunning with the same source inserts nothing,
     and a run that stopped half-way is completed by the next one, since only the keys
     still absent are written. One writer per table is assumed.
     """
     typed = conform_to_schema(source, schema, strict=False)
     if not wh.exists(layer, table):
-        first = typed
-        for k in keys:
-            first = first.filter(F.col(k).isNotNull())
-        wh.replace(first, layer, table)
+        wh.replace(one_per_key(typed, keys), layer, table)
         total = wh.read(layer, table).count()
         return total, total
     target = wh.read(layer, table)

@@ -7,6 +7,7 @@ the data itself moves only between executors and storage.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ from campusflow.sources.csv import MissingInputError, write_csv_file
 from campusflow.sources.raw import raw_path
 from campusflow.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 BRONZE = "bronze"
 SILVER = "silver"
 QUARANTINE = "quarantine"
@@ -87,11 +90,14 @@ def bronze_load(
     inputs: Mapping[str, str],
     strict: bool = False,
     reader: Reader = _parquet,
+    errors: dict[str, Exception] | None = None,
 ) -> DataFrame:
     """Copy each entity's input unchanged into ``bronze.<entity>_raw``, replacing it.
 
     A missing input is skipped (status 'skipped'); with ``strict`` every input is checked
-    first and the run fails before writing anything.
+    first and the run fails before writing anything. An input that cannot be read fails the
+    run, unless ``errors`` is given: it then collects the error by table, whose status is
+    'failed', and the other inputs are loaded.
     """
     present = {e.name: inputs.get(e.name) for e in ENTITIES}
     missing = [n for n, p in present.items() if p is None or not wh.path_exists(p)]
@@ -103,8 +109,14 @@ def bronze_load(
         if e.name in missing:
             rows.append((e.raw_table, "skipped", None))
             continue
-        wh.replace(reader(spark, present[e.name]), BRONZE, e.raw_table)
-        rows.append((e.raw_table, "loaded", wh.read(BRONZE, e.raw_table).count()))
+        try:
+            wh.replace(reader(spark, present[e.name]), BRONZE, e.raw_table)
+            rows.append((e.raw_table, "loaded", wh.read(BRONZE, e.raw_table).count()))
+        except Exception as error:
+            if errors is None:
+                raise
+            errors[f"{BRONZE}.{e.raw_table}"] = error
+            rows.append((e.raw_table, "failed", None))
     return _status(spark, rows)
 
 
@@ -155,11 +167,17 @@ def quarantine_null_keys(wh: Warehouse, raw: DataFrame, e: Entity) -> None:
     append_new(wh, rows, QUARANTINE, f"{e.name}_null_keys", ["src_file", "src_line"], rows.schema)
 
 
-def silver_load(spark: SparkSession, wh: Warehouse, raws: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def silver_load(
+    spark: SparkSession,
+    wh: Warehouse,
+    raws: Mapping[str, DataFrame] | None = None,
+    errors: dict[str, Exception] | None = None,
+) -> DataFrame:
     """Clean every entity and insert keys silver does not hold yet, parents first.
 
     Existing silver rows are never updated or deleted, so a rerun on the same input
-    inserts nothing. Rows with a null key go to the quarantine layer.
+    inserts nothing. Rows with a null key go to the quarantine layer. With ``errors`` an
+    entity that fails is recorded there and the others are loaded.
     """
     raws = bronze_raws(wh) if raws is None else raws
     wh.ensure_namespace(SILVER)
@@ -167,9 +185,14 @@ def silver_load(spark: SparkSession, wh: Warehouse, raws: Mapping[str, DataFrame
     for e in ENTITIES:
         if e.name not in raws:
             continue
-        quarantine_null_keys(wh, raws[e.name], e)
-        inserted, total = insert_if_absent(wh, clean(raws[e.name], e), SILVER, e.name, [e.key], e.schema)
-        rows.append((e.name, inserted, total))
+        try:
+            quarantine_null_keys(wh, raws[e.name], e)
+            inserted, total = insert_if_absent(wh, clean(raws[e.name], e), SILVER, e.name, [e.key], e.schema)
+            rows.append((e.name, inserted, total))
+        except Exception as error:
+            if errors is None:
+                raise
+            errors[f"{SILVER}.{e.name}"] = error
     return _status(spark, rows, SILVER_STATUS_SCHEMA)
 
 
@@ -320,6 +343,7 @@ def build_family(
                 status = "created" if mode == "if_absent" else "replaced"
             rows.append((mart.table, status, wh.read(layer, mart.table).count()))
         except Exception:
+            _log.exception("building %s.%s failed", layer, mart.table)
             rows.append((mart.table, "failed", None))
     return _status(spark, rows)
 
@@ -399,6 +423,7 @@ def export_tables(
             status, n = export_table(wh, layer, table, out_dir, _order_of(_mart_of(family, table)))
             rows.append((table, status, n))
         except Exception:
+            _log.exception("exporting %s failed", table)
             rows.append((table, "failed", None))
     return _status(spark, rows)
 
@@ -414,10 +439,12 @@ def etl_all(spark: SparkSession, wh: Warehouse, inputs: Mapping[str, str], reade
     Every step runs even after an earlier one reported a failure; the run then fails at
     the end.
     """
-    bronze_load(spark, wh, inputs, reader=reader)
-    silver_load(spark, wh)
+    errors: dict[str, Exception] = {}
+    bronze_load(spark, wh, inputs, reader=reader, errors=errors)
+    silver_load(spark, wh, errors=errors)
     core = build_family(spark, wh, "core")
-    failures = [r.table_name for r in core.filter("status = 'failed'").collect()]
+    failures = [f"{name}: {str(error).splitlines()[0]}" for name, error in errors.items()]
+    failures += [f"{GOLD_LAYERS['core']}.{r.table_name}" for r in core.filter("status = 'failed'").collect()]
     if failures:
-        raise StageFailedError(f"gold tables failed to build: {failures}")
+        raise StageFailedError("steps that failed: " + "; ".join(failures)) from next(iter(errors.values()), None)
     return wh.read(GOLD_LAYERS["core"], "student_dashboard")

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.missing import MISSING_TOKENS, null_missing_tokens
@@ -37,22 +39,52 @@ def read_csv(
     multi_line: bool = True,
     tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read headered CSV files, binding columns by header name.
+    """Read headered CSV files, binding each file's columns by its own header.
 
     Every cell is read as text; cells equal to a missing token become NULL, and with a
     ``schema`` the columns are then cast to its types by name (columns the files lack
     become NULL). ``multi_line`` allows quoted line breaks; it reads each file in one
     task, so spread large inputs over many files.
     """
-    df = (
+    df = read_text_cells(spark, paths, multi_line).drop("_file")
+    df = null_missing_tokens(df, df.columns, tokens)
+    return conform_to_schema(df, schema, strict=False) if schema is not None else df
+
+
+def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
+    """The files under ``paths``, grouped by their header line.
+
+    Only each file's first line is kept, as the least line number per file, before file
+    names reach the driver, which needs them to open the files.
+    """
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    first = lines.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("at"),
+    ).where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [r["files"] for r in groups.orderBy("header").collect()]
+
+
+def _read_text_cells(spark: SparkSession, paths: Sequence[str], multi_line: bool) -> DataFrame:
+    """Cells as text, with the file's path in ``_file``. A line with too many or few fields fails the read."""
+    return (
         spark.read.options(**_DIALECT)
         .option("multiLine", "true" if multi_line else "false")
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
+        .csv(list(paths))
+        .withColumn("_file", F.col("_metadata.file_path"))
     )
-    df = null_missing_tokens(df, df.columns, tokens)
-    return conform_to_schema(df, schema, strict=False) if schema is not None else df
+
+
+def read_text_cells(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Headered CSV files as text columns and ``_file``, each file bound by its own header."""
+    groups = files_by_header(spark, paths)
+    if not groups:
+        return _read_text_cells(spark, [paths] if isinstance(paths, str) else paths, multi_line)
+    frames = [_read_text_cells(spark, files, multi_line) for files in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def write_csv_folder(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -80,14 +112,14 @@ def write_csv_file(
 ) -> None:
     """Write ``df`` as one headered CSV file ``out_dir/file_name``, replacing an older one.
 
-    The rows are sorted in parallel (a range shuffle) and streamed in that order by a
-    single writer task, since one file has one writer; no rows pass through the driver.
+    One file has one writer, so the rows are sorted in the task that writes them, where no
+    later step can change their order; no rows pass through the driver.
     The file is written beside its destination and moved over it in one rename.
     """
     spark = df.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{file_name}-{uuid.uuid4().hex[:8]}"
-    ordered = df.orderBy(*order) if order else df
-    write_csv_folder(ordered.coalesce(1), staging)
+    single = df.repartition(1)
+    write_csv_folder(single.sortWithinPartitions(*order) if order else single, staging)
     sc = spark.sparkContext
     jvm = sc._jvm
     conf = sc._jsc.hadoopConfiguration()

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.missing import null_missing_tokens
 from campusflow.operators.conform import conform_to_schema
-from campusflow.sources.csv import _DIALECT, MissingInputError
+from campusflow.sources.csv import MissingInputError, read_text_cells
 
 
 def _uri_path(p) -> str:
@@ -39,6 +39,21 @@ def arrived_files(spark: SparkSession, root: str, relative: list[str]) -> set[st
     return found & set(relative)
 
 
+def with_line_numbers(rows: DataFrame, cells: list[str]) -> DataFrame:
+    """``rows`` with ``src_line``, the line of their ``_file`` on which each begins; line 1 is the header.
+
+    A file with quoted line breaks is read by one task in order, so counting the lines of
+    the rows before gives the number.
+    """
+    breaks = sum((F.coalesce(F.length(c) - F.length(F.replace(F.col(c), F.lit("\n"))), F.lit(0)) for c in cells), F.lit(0))
+    before = Window.partitionBy("_file").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_at", F.monotonically_increasing_id())
+        .withColumn("src_line", (F.coalesce(F.sum(breaks + 1).over(before), F.lit(0)) + 2).cast("bigint"))
+        .drop("_at")
+    )
+
+
 def read_announced_csv(
     spark: SparkSession,
     manifest: DataFrame,
@@ -51,8 +66,9 @@ def read_announced_csv(
 
     A file that never arrived is 'skipped' with 0 rows; with ``on_missing='error'`` it
     fails the run before anything is read or written. When the files do not carry the
-    landing columns, ``src_file`` is the announced path and ``batch_id`` comes from the
-    manifest; ``src_line`` must come from the file, since the reader has no line numbers.
+    landing columns, ``src_file`` is the announced path, ``batch_id`` comes from the
+    manifest and ``src_line`` is the line on which the row begins. A line with too many or
+    too few fields fails the read.
     """
     announced = sorted(r[0] for r in manifest.filter(F.col("entity") == entity).select("file_path").collect())
     arrived = arrived_files(spark, root, announced)
@@ -65,17 +81,16 @@ def read_announced_csv(
     if not arrived:
         return spark.createDataFrame([], schema), statuses.withColumn("rows", F.lit(0).cast("bigint"))
     base = root.rstrip("/")
-    raw = (
-        spark.read.options(**_DIALECT)
-        .option("multiLine", "true")
-        .option("inferSchema", "false")
-        .csv([f"{base}/{p}" for p in sorted(arrived)])
-    )
-    relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(base.split(":", 1)[-1]) + "/", "")
-    text = null_missing_tokens(raw, raw.columns).withColumn("_file", relative)
-    if "src_file" not in raw.columns:
+    raw = read_text_cells(spark, [f"{base}/{p}" for p in sorted(arrived)])
+    relative = F.regexp_replace(F.col("_file"), r"^.*?" + re.escape(base.split(":", 1)[-1]) + "/", "")
+    cells = [c for c in raw.columns if c != "_file"]
+    raw = raw.withColumn("_file", relative)
+    if "src_line" not in cells:
+        raw = with_line_numbers(raw, cells)
+    text = null_missing_tokens(raw, cells)
+    if "src_file" not in cells:
         text = text.withColumn("src_file", F.col("_file"))
-    if "batch_id" not in raw.columns and "batch_id" in manifest.columns:
+    if "batch_id" not in cells and "batch_id" in manifest.columns:
         batches = manifest.select(F.col("file_path").alias("_file"), "batch_id")
         text = text.join(batches, "_file", "left")
     rows = conform_to_schema(text.drop("_file"), schema, strict=False)

@@ -1,20 +1,21 @@
 """Weekly loads as a stream: raw files in, deduplicated silver and running reports out.
 
-The landing folder is read with ``readStream`` in file-arrival order, one load per
-trigger. Each micro-batch is handled in ``foreachBatch``:
+The landing folder is read with ``readStream``. A micro-batch may hold several loads or a
+part of one: within it the arrival order of the rows decides, not the files' times. Each micro-batch is handled in ``foreachBatch``:
 
 1. rows with a blank key are set aside in the quarantine layer;
 2. the first row per key in arrival order (batch_id, src_file, src_line) is kept;
 3. keys silver already holds are dropped (an anti join), so a key enters silver once
-   and a late re-send never updates it; the rest is appended, tagged ``_load_batch``;
-4. report updaters fold the rows tagged with this micro-batch's loads into their
-   per-load contribution tables and refresh their result tables.
+   and a late re-send never updates it; the rest is appended, tagged with its load
+   (``_load_batch``) and the micro-batch that brought it (``_epoch``);
+4. report updaters fold the rows tagged with this micro-batch into their contribution
+   tables and refresh their result tables.
 
 Every write is insert-if-absent on a key, so when the job is stopped and restarted
 Structured Streaming replays the unfinished micro-batch from its checkpoint and the
 replay completes it without writing anything twice. Reports are derived from the
-``_load_batch`` tags rather than from what one attempt happened to insert, so they
-stay exact across replays.
+``_epoch`` tags rather than from what one attempt happened to insert, so they stay exact
+across replays, and a load that arrives in several parts counts in full.
 """
 
 from __future__ import annotations
@@ -39,12 +40,14 @@ SILVER = "silver"
 QUARANTINE = "quarantine"
 STREAM = "gold_stream"
 LOAD_BATCH = "_load_batch"
+EPOCH = "_epoch"
 
-Updater = Callable[[Warehouse, Sequence[int]], None]
+# Called with the table store, the micro-batch's number and the loads it holds.
+Updater = Callable[[Warehouse, int, Sequence[int]], None]
 
 
 def tagged_schema(e: Entity) -> T.StructType:
-    return T.StructType([*e.schema.fields, T.StructField(LOAD_BATCH, T.IntegerType())])
+    return T.StructType([*e.schema.fields, T.StructField(LOAD_BATCH, T.IntegerType()), T.StructField(EPOCH, T.LongType())])
 
 
 def read_landing_stream(
@@ -62,15 +65,18 @@ def read_landing_stream(
     return reader.parquet(folder)
 
 
-def silver_rows(raw: DataFrame, e: Entity) -> DataFrame:
-    """First arrival per non-null key, typed, tokens nulled and filled, tagged with its load."""
+def silver_rows(raw: DataFrame, e: Entity, epoch: int) -> DataFrame:
+    """First arrival per non-null key, typed, tokens nulled and filled, tagged with load and micro-batch."""
     firsts = keep_first(raw.filter(F.col(e.key).isNotNull()), [e.key])
-    typed = conform_to_schema(firsts.withColumn(LOAD_BATCH, F.col("batch_id")), tagged_schema(e), strict=False)
+    tagged = firsts.withColumn(LOAD_BATCH, F.col("batch_id")).withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+    typed = conform_to_schema(tagged, tagged_schema(e), strict=False)
     return fill_defaults(null_missing_tokens(typed, e.text_columns), e.defaults)
 
 
-def apply_load(wh: Warehouse, raw: DataFrame, e: Entity, updaters: Sequence[Updater] = ()) -> list[int]:
-    """Apply one micro-batch of raw rows to silver and the reports; returns its loads."""
+def apply_load(
+    wh: Warehouse, raw: DataFrame, e: Entity, epoch: int, updaters: Sequence[Updater] = ()
+) -> list[int]:
+    """Apply micro-batch ``epoch`` of raw rows to silver and the reports; returns its loads."""
     raw = raw.persist()
     try:
         batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
@@ -78,11 +84,11 @@ def apply_load(wh: Warehouse, raw: DataFrame, e: Entity, updaters: Sequence[Upda
             return []
         nulls = null_key_rows(raw, e)
         append_new(wh, nulls, QUARANTINE, f"{e.name}_null_keys", ["src_file", "src_line"], nulls.schema)
-        append_new(wh, silver_rows(raw, e), SILVER, e.name, [e.key], tagged_schema(e))
+        append_new(wh, silver_rows(raw, e, epoch), SILVER, e.name, [e.key], tagged_schema(e))
     finally:
         raw.unpersist()
     for update in updaters:
-        update(wh, batches)
+        update(wh, epoch, batches)
     return batches
 
 
@@ -101,7 +107,7 @@ def start_silver_stream(
     """
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_load(wh, batch, e, updaters)
+        apply_load(wh, batch, e, epoch_id, updaters)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -118,29 +124,29 @@ def stream_silver(wh: Warehouse, e: Entity) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def _tagged(wh: Warehouse, e: Entity, batches: Sequence[int]) -> DataFrame:
-    return wh.read(SILVER, e.name).filter(F.col(LOAD_BATCH).isin(list(batches)))
+def _tagged(wh: Warehouse, e: Entity, epoch: int) -> DataFrame:
+    return wh.read(SILVER, e.name).filter(F.col(EPOCH) == epoch)
 
 
 def revenue_by_country_updater(students: DataFrame, payments: Entity) -> Updater:
     """Running completed-payment revenue per student country.
 
-    Each load's contribution (per country) is stored once, keyed on (batch_id, country);
+    Each micro-batch's contribution is stored once, keyed on (epoch, batch_id, country);
     the result table is the sum of all contributions, a table of one row per country.
     """
     people = students.select("student_id", "country")
 
-    def update(wh: Warehouse, batches: Sequence[int]) -> None:
+    def update(wh: Warehouse, epoch: int, batches: Sequence[int]) -> None:
         contrib = (
-            _tagged(wh, payments, batches)
+            _tagged(wh, payments, epoch)
             .filter(F.col("status") == "completed")
             .groupBy(LOAD_BATCH, "student_id")
             .agg(F.sum("amount").alias("amount"))
             .join(people, "student_id")
-            .groupBy(F.col(LOAD_BATCH).alias("batch_id"), "country")
+            .groupBy(F.lit(epoch).cast("bigint").alias("epoch"), F.col(LOAD_BATCH).alias("batch_id"), "country")
             .agg(F.sum("amount").cast("decimal(28,2)").alias("total_revenue"))
         )
-        append_new(wh, contrib, STREAM, "revenue_by_country_by_load", ["batch_id", "country"], contrib.schema)
+        append_new(wh, contrib, STREAM, "revenue_by_country_by_load", ["epoch", "batch_id", "country"], contrib.schema)
         totals = (
             wh.read(STREAM, "revenue_by_country_by_load")
             .groupBy("country")
@@ -152,22 +158,28 @@ def revenue_by_country_updater(students: DataFrame, payments: Entity) -> Updater
 
 
 def weekly_counts_updater(e: Entity) -> Updater:
-    """New keys per weekly load, stored once per load; loads without new keys count 0."""
+    """New keys per weekly load, stored once per micro-batch; loads without new keys count 0."""
     schema = T.StructType(
-        [T.StructField("batch_id", T.IntegerType()), T.StructField("new_enrollments", T.LongType())]
+        [
+            T.StructField("epoch", T.LongType()),
+            T.StructField("batch_id", T.IntegerType()),
+            T.StructField("new_enrollments", T.LongType()),
+        ]
     )
 
-    def update(wh: Warehouse, batches: Sequence[int]) -> None:
+    def update(wh: Warehouse, epoch: int, batches: Sequence[int]) -> None:
         counts = (
-            _tagged(wh, e, batches)
+            _tagged(wh, e, epoch)
             .groupBy(F.col(LOAD_BATCH).alias("batch_id"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
         loads = wh.spark.createDataFrame([(b,) for b in batches], "batch_id int")
         rows = loads.join(counts, "batch_id", "left").select(
-            "batch_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("new_enrollments")
+            F.lit(epoch).cast("bigint").alias("epoch"),
+            "batch_id",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("new_enrollments"),
         )
-        append_new(wh, rows, STREAM, f"{e.name}_weekly_counts", ["batch_id"], schema)
+        append_new(wh, rows, STREAM, f"{e.name}_weekly_counts", ["epoch", "batch_id"], schema)
 
     return update
 
@@ -175,7 +187,8 @@ def weekly_counts_updater(e: Entity) -> Updater:
 def weekly_counts(wh: Warehouse, e: Entity) -> DataFrame:
     """New and cumulative keys per load; the window spans the load calendar (one row per week)."""
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return wh.read(STREAM, f"{e.name}_weekly_counts").select(
+    loads = wh.read(STREAM, f"{e.name}_weekly_counts").groupBy("batch_id")
+    return loads.agg(F.sum("new_enrollments").cast("bigint").alias("new_enrollments")).select(
         "batch_id",
         "new_enrollments",
         F.sum("new_enrollments").over(w).cast("bigint").alias("cumulative_enrollments"),
@@ -202,8 +215,8 @@ def hourly_minutes_updater(activity: Entity, lateness_days: int = LATENESS_DAYS)
         [T.StructField("batch_id", T.IntegerType()), T.StructField("horizon", T.LongType())]
     )
 
-    def update(wh: Warehouse, batches: Sequence[int]) -> None:
-        landed = _tagged(wh, activity, batches)
+    def update(wh: Warehouse, epoch: int, batches: Sequence[int]) -> None:
+        landed = _tagged(wh, activity, epoch)
         rows = landed.filter(F.col("course_id").isNotNull() & F.col("activity_ts").isNotNull()).withColumn(
             "w", F.window("activity_ts", "1 hour")
         )
@@ -215,15 +228,15 @@ def hourly_minutes_updater(activity: Entity, lateness_days: int = LATENESS_DAYS)
         append_new(wh, late, STREAM, "late_activity", ["activity_id"], late.schema)
         contrib = (
             rows.filter(on_time)
-            .groupBy(F.col(LOAD_BATCH).alias("batch_id"), "course_id", F.col("w.start").alias("window_start"),
-                     F.col("w.end").alias("window_end"))
+            .groupBy(F.lit(epoch).cast("bigint").alias("epoch"), F.col(LOAD_BATCH).alias("batch_id"), "course_id",
+                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
             .agg(
                 F.count(F.lit(1)).alias("events"),
                 F.sum("video_watched_min").cast("decimal(28,2)").alias("total_minutes"),
             )
         )
         append_new(
-            wh, contrib, STREAM, "hourly_minutes_by_load", ["batch_id", "course_id", "window_start"], contrib.schema
+            wh, contrib, STREAM, "hourly_minutes_by_load", ["epoch", "batch_id", "course_id", "window_start"], contrib.schema
         )
         # Loads arrive in order, so the newest landing time of this load bounds all earlier ones.
         horizon = landed.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
