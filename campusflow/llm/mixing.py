@@ -53,7 +53,8 @@ class DomainModel:
         def domain_shares(texts: pd.Series) -> pd.Series:
             return pd.Series(list(self.posteriors(texts)), dtype=object)
 
-        return domain_shares(F.col(text_col))
+        # Not to be repeated for every use of the shares.
+        return domain_shares.asNondeterministic()(F.col(text_col))
 
 
 def fit_domains(
@@ -106,7 +107,7 @@ class Rates:
         def rate(rows: pd.Series) -> pd.Series:
             return pd.Series(self.of(np.stack(rows.to_numpy())) if len(rows) else [], dtype=float)
 
-        return rate(shares)
+        return rate.asNondeterministic()(shares)
 
 
 def fit_rates(weighed: DataFrame, targets: np.ndarray, total: float | None = None) -> Rates:

@@ -81,6 +81,8 @@ def with_ledger(docs: DataFrame, text_col: str = "text", into: str = "quality_le
         .withColumn(
             into,
             F.struct(
+                # A value Spark may not compute twice: filters on the ledger then read it instead of repeating it.
+                F.monotonically_increasing_id().alias("row"),
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 (F.size(F.split(text, r"[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
