@@ -22,7 +22,8 @@ from campusflow.llm.common import labelled_texts, settled
 BYTE_VALUES = 256
 RIDGE = 1e-4
 FIT_ROUNDS = 200
-SETTLED = 1e-9
+SETTLED = 1e-4  # part of the wanted tokens that may be misplaced
+PROGRESS = 0.95  # rounds end when one leaves more than this part of the error
 
 
 def letter_shares(text: str | None) -> np.ndarray:
@@ -147,7 +148,7 @@ def fit_rates(weighed: DataFrame, targets: np.ndarray, total: float | None = Non
     while True:
         missing = np.where(current > 0, wanted - current, 0)
         error = np.abs(missing).sum() / wanted.sum()
-        if error < SETTLED or error > before * (1 - 1e-3):
+        if error < SETTLED or error > before * PROGRESS:
             return rates
         before = error
         rates.steps.append(scale @ missing)
