@@ -18,10 +18,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.filter(F.col(group).isNotNull()).groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias("students_est")
-    )
+def distinct_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct non-null ``value`` per group, counted exactly in two steps.
+
+    With very many groups of few values each, distinct pairs take less room than a sketch
+    per group, and the pairs of a large group are spread over all tasks.
+    """
+    pairs = df.filter(F.col(group).isNotNull()).select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(value).cast("double").alias("students_est"))
 
 
 def daily_distinct(df: DataFrame, ts: str, value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -50,11 +54,10 @@ def heavy_hitters(df: DataFrame, group: str, share: float) -> DataFrame:
 
     The per-group count is exact: a grouped count is one partial aggregation per map
     task, and its result has one row per group, so it is no dearer than a sketch here.
-    The total is a single scalar.
+    The total is a single scalar, summed from the same counts.
     """
-    rows = df.filter(F.col(group).isNotNull())
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    total = rows.agg(F.count(F.lit(1))).first()[0]
-    return counts.filter(F.col("n") >= F.lit(share * total)).select(
+    counts = df.filter(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.filter(F.col("n") >= total * F.lit(share)).select(
         group, F.col("n").cast("double").alias("rows_est")
     )

@@ -77,25 +77,16 @@ REFERENCES: tuple[tuple[str, str, str], ...] = tuple(
 
 
 def orphan_counts(child: DataFrame, name: str, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Orphans and null references of one column; the parent holds each key once."""
     per_value = child.groupBy(ref).agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_value.filter(F.col(ref).isNotNull()).join(
-        parent.select(F.col(parent_key).alias(ref)), ref, "left_anti"
-    )
-    nulls = per_value.filter(F.col(ref).isNull())
-    parts = [
-        orphans.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_keys"),
-        ),
-        nulls.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("null_refs")),
-    ]
-    folded = parts[0].unionByName(parts[1], allowMissingColumns=True).agg(
-        F.max("orphan_rows").alias("orphan_rows"),
-        F.max("orphan_keys").alias("orphan_keys"),
-        F.max("null_refs").alias("null_refs"),
-    )
-    return folded.select(
-        F.lit(name).alias("child"), F.lit(ref).alias("ref_column"), "orphan_rows", "orphan_keys", "null_refs"
+    held = parent.select(F.col(parent_key).alias("held"))
+    orphan = F.col(ref).isNotNull() & F.col("held").isNull()
+    return per_value.join(held, F.col(ref) == F.col("held"), "left").agg(
+        F.lit(name).alias("child"),
+        F.lit(ref).alias("ref_column"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.when(orphan, 1)).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col(ref).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
     )
 
 
@@ -144,14 +135,14 @@ def delivered_files(raws: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_input_files(manifest: DataFrame, raws: Mapping[str, DataFrame]) -> DataFrame:
     """Announced files that never arrived, and delivered files that were never announced."""
-    delivered = delivered_files(raws)
-    missing = manifest.join(delivered.select("file_path"), "file_path", "left_anti").select(
-        "file_path", "entity", "batch_id", F.lit("missing").alias("problem")
-    )
-    unannounced = delivered.join(manifest.select("file_path"), "file_path", "left_anti").select(
-        "file_path", "entity", "batch_id", F.lit("unannounced").alias("problem")
+    columns = ["file_path", "entity", "batch_id", "problem"]
+    announced = manifest.withColumn("problem", F.lit("missing")).select(*columns)
+    delivered = delivered_files(raws).withColumn("problem", F.lit("unannounced"))
+    arrived = delivered.select(*[F.col(c).alias(f"arrived_{c}") for c in columns])
+    unmatched = announced.join(arrived, F.col("file_path") == F.col("arrived_file_path"), "full").filter(
+        F.col("problem").isNull() | F.col("arrived_problem").isNull()
     )
-    return missing.unionByName(unannounced)
+    return unmatched.select(*[F.coalesce(c, f"arrived_{c}").alias(c) for c in columns])
 
 
 def ingest_status(manifest: DataFrame, delivered: DataFrame, on_missing: str = "skip") -> DataFrame:

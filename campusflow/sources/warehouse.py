@@ -4,8 +4,8 @@ Each layer (``bronze``, ``silver``, ``gold_core`` ...) is a catalog namespace wh
 tables live at ``<root>/<layer>/<table>/<version>``. A replace writes a complete new
 version folder first and only then points the catalog at it, so a failed write never
 touches the table readers see, and a reader sees either the old or the new rows.
-Earlier versions are left in place for readers still holding them; retention is left
-to the storage's own lifecycle rules.
+Earlier versions are left in place for readers still holding them. Never let the storage
+delete these folders by age: the current version may be as old as the table.
 
 The catalog entries are rebuilt from the folders when a table is first used in a new
 session, so progress survives a restart of the job (or of the whole application).
