@@ -1,8 +1,8 @@
 """Sketch-based summaries: distinct counts, quantiles and heavy hitters.
 
-They use Spark's mergeable sketches (HyperLogLog++ for distinct counts, Greenwald-
-Khanna for quantiles), which aggregate partially on the map side; the state per
-group is a few kilobytes however many rows the group holds.
+Days and quantiles use Spark's mergeable sketches (HyperLogLog++ and Greenwald-Khanna),
+which aggregate partially on the map side; the state per group is a few kilobytes however
+many rows the group holds. Counts per course are exact where that is no dearer.
 """
 
 from __future__ import annotations
