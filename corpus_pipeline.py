@@ -35,14 +35,20 @@ def rules_passed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one that names the group.
+    """One document of every group of near-duplicates: the one with the smallest id.
 
-    Of rows that share an id one stays. Documents without an id are one group each time
-    their text is the same or nearly so.
+    Every row is a document of its own, also where ids repeat or are missing. Rows are
+    numbered in a stored table, so a number means the same row in every later read.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle=q.SHINGLE_WORDS, max_distance=q.MAX_DISTANCE)
-    names = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(names, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    stored = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = near_duplicates(
+        rows.select(key.alias("key"), "doc.text"), id_col="key", shingle=q.SHINGLE_WORDS, max_distance=q.MAX_DISTANCE
+    )
+    kept = groups.where(F.col("key.row") == F.col("component_id.row")).select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def languages_balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
