@@ -9,6 +9,7 @@ into sequences whose lengths are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -28,6 +29,8 @@ LEVEL_BITS = 15
 KNOWN_WORDS = 1_500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but for the apostrophe, which can belong to a word
 TEXTS_AT_ONCE = 200
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python's split(), but characters with ids to tokenizers
+_SPACES = re.compile(f"[^\\S{SEPARATORS}]+")
 
 
 class WordEncoder(dict):
@@ -59,7 +62,14 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), self.ids)
+        return np.frombuffer(b"".join(map(self.__getitem__, words_of(text))), self.ids)
+
+
+def words_of(text: str) -> list[str]:
+    """The text cut at the white space that tokenizers drop."""
+    if any(mark in text for mark in SEPARATORS):
+        return [word for word in _SPACES.split(text) if word]
+    return text.split()
 
 
 @cache

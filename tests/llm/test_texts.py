@@ -13,7 +13,7 @@ import pytest
 
 from campusflow.llm.html_text import extract_text, main_text
 from campusflow.llm.mixing import document_rates, mixed
-from campusflow.llm.packing import hilbert_index, pack
+from campusflow.llm.packing import WordEncoder, hilbert_index, pack
 from campusflow.llm.quality_classifier import fit_quality, isotonic
 from campusflow.llm.quality_rules import ablation, passes, with_ledger
 from campusflow.llm.simhash import fingerprint, near_duplicates
@@ -117,6 +117,13 @@ def test_packing_is_an_exact_round_trip(odd_docs):
     assert pack(odd_docs.limit(0), path, end_id=2).count() == 0
 
 
+def test_every_character_keeps_its_token_ids():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    marks = [chr(i) for i in range(0x3100) if not chr(i).isalnum()]
+    for text in [f"a{mark}b {mark} C{mark}" for mark in marks] + ["\x1c", "\x1f\x1e x\x1d\n\x1c y"]:
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_quality_model_on_held_out_texts(spark, odd_docs):
     rng = random.Random(3)
     good = [_text(rng, 90) for _ in range(150)]
