@@ -32,11 +32,11 @@ def id_fold(id_col: str, folds: int) -> Column:
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id, text, label)`` of at most ``max_rows`` labelled documents.
+    """``(id, text, label)`` of at most ``max_rows`` labelled documents, or of all for ``None``.
 
-    The rows are those whose ids hash lowest, so the choice is the same in every run and
+    With a bound, the rows are those whose ids hash lowest, so the choice is the same in every run and
     spread evenly over the ids. The chosen ids are few by construction, which is why they
     are broadcast and the texts never shuffled. An id labelled more than once counts as
     positive if any of its labels is; rows without id or label are left out.
@@ -45,8 +45,8 @@ def labelled_texts(
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).alias("labelled_id"))
         .agg(F.max(F.col(label_col).cast("int")).alias("label"))
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id")
-        .limit(max_rows)
     )
+    if max_rows is not None:
+        chosen = F.broadcast(chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("id", "text", "label")
+    return texts.join(chosen, F.col("id") == F.col("labelled_id")).select("id", "text", "label")

@@ -12,23 +12,24 @@ pair are compared over windows of fixed length, six characters or one word, divi
 length. A few insults in a long text therefore weigh as much as in a short one.
 
 Letters are mapped to 31 codes and everything else to a word boundary, so the letter models
-are a table of 32^4 numbers however large the corpus is. Of the words, those in more than
-``RARE`` of the labelled texts are kept.
+are a table of 32^4 numbers however large the corpus is. Words are counted in two hashed
+tables of fixed size. A word's count is the smaller of its two cells, so another word blurs
+it only if it is met in both.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.common import labelled_texts, settled
+from campusflow.llm.common import labelled_texts
 
 CODES = 32
 ORDER = 4
@@ -36,7 +37,9 @@ CELLS = CODES**ORDER
 DISCOUNT = 1.5  # taken off every count, or the whole count where it is less
 WINDOW = 6
 RARE = 3  # discount on the number of texts with a word
+WORD_CELLS = 1 << 22  # of each of the two tables of words
 CALIBRATION_FOLDS = 4
+ROWS_AT_ONCE = 1 << 18
 SLICE = 1 << 22  # characters handled at once, which bounds memory for very long texts
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -107,52 +110,68 @@ def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
     return (logs[1] - logs[0]).reshape(-1)
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((2, CELLS), np.int64)
-    for batch in batches:
-        for text, label in zip(batch["text"], batch["label"]):
-            for grams in _grams(text):
-                np.add.at(counts[label], grams, 1)
-    seen = np.flatnonzero(counts.sum(0))
-    yield pd.DataFrame({"gram": seen, "ordinary": counts[0, seen], "toxic": counts[1, seen]})
+def _word_cells(text: str) -> np.ndarray:
+    """Cells of the text's distinct words: one row per table, the second table after the first."""
+    words = set(_WORD.findall(text.lower()))
+    hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64)
+    cells = np.stack([hashes % WORD_CELLS, (hashes >> np.uint64(32)) % WORD_CELLS + WORD_CELLS])
+    return cells.astype(np.int64)
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = (Counter(), Counter())
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts by class of letter sequences, and after them of the cells of words."""
+    counts = np.zeros((2, CELLS + 2 * WORD_CELLS), np.uint32)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            seen[label].update(set(_WORD.findall(text.lower())))
-    words = list(seen[0] | seen[1])
-    names = pd.Series(words, dtype=object)
-    yield pd.DataFrame({"word": names, "ordinary": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
+            for grams in _grams(text):
+                np.add.at(counts[label], grams, 1)
+            np.add.at(counts[label], CELLS + _word_cells(text).reshape(-1), 1)
+    seen = np.flatnonzero(counts.any(0))
+    for at in range(0, len(seen), ROWS_AT_ONCE):
+        cells = seen[at : at + ROWS_AT_ONCE]
+        ordinary, toxic = counts[:, cells].astype(np.int64)
+        yield pd.DataFrame({"cell": cells, "ordinary": ordinary, "toxic": toxic})
 
 
-def word_ratios(words: pd.DataFrame, totals: np.ndarray, backoff: np.ndarray) -> dict[str, float]:
-    """Log-likelihood ratio toxic : ordinary of words that are more than ``RARE``.
+class WordRatios:
+    """Log-likelihood ratios toxic : ordinary of words that are in more than ``RARE`` texts.
 
-    ``words`` has the numbers of ordinary and toxic texts with each word, ``totals`` their
-    sums over all words and ``backoff`` the sums of what the discount takes off them.
+    ``cells`` are sorted, and ``counts`` holds their numbers of ordinary (row 0) and toxic
+    texts (row 1). Only cells that can give a ratio are kept.
     """
-    if not len(words) or (totals == 0).any():
-        return {}
-    counts = words[["ordinary", "toxic"]].to_numpy(float)
-    shared = counts.sum(1, keepdims=True) / totals.sum()
-    logs = np.log((np.maximum(counts - RARE, 0) + backoff * shared) / totals)
-    return dict(zip(words["word"], logs[:, 1] - logs[:, 0]))
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        first = counts[:, cells < WORD_CELLS]  # every word is once in each table
+        self.totals = first.sum(1, keepdims=True, dtype=float)
+        self.backoff = np.minimum(first, RARE).sum(1, keepdims=True, dtype=float)
+        kept = counts.sum(0) > RARE
+        self.cells = np.append(cells[kept], 2 * WORD_CELLS)
+        self.counts = np.column_stack([counts[:, kept], [0, 0]]).astype(np.float32)
+
+    def highest(self, text: str) -> float:
+        """Highest ratio of a word in the text; words without a ratio count as zero."""
+        cells = _word_cells(text)
+        if not cells.size or (self.totals == 0).any():
+            return 0.0
+        at = np.searchsorted(self.cells, cells)
+        counts = np.where(self.cells[at] == cells, self.counts[:, at], 0).min(1).astype(float)
+        known = counts.sum(0) > RARE
+        shared = np.where(known, counts.sum(0), 1) / self.totals.sum()
+        logs = np.log((np.maximum(counts - RARE, 0) + self.backoff * shared) / self.totals)
+        return float(np.where(known, logs[1] - logs[0], 0).max())
 
 
 class ToxicityModel:
     """Likelihood ratios of letter sequences and words, and the logistic curve over passage scores."""
 
-    def __init__(self, letters: np.ndarray, words: dict[str, float]):
+    def __init__(self, letters: np.ndarray, words: WordRatios):
         self.letters, self.words = letters.astype(np.float32), words
         self.curve = np.zeros(3)
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """Highest mean ratio over passages of letters, and over single words."""
         text = text or ""
-        ratio = self.words.get
-        return _passage_score(self.letters, text), max((ratio(w, 0.0) for w in _WORD.findall(text.lower())), default=0.0)
+        return _passage_score(self.letters, text), self.words.highest(text)
 
     def probabilities(self, texts: pd.Series) -> pd.Series:
         """Probability that each text is toxic; null and empty texts are scored as empty."""
@@ -195,34 +214,31 @@ def _logistic(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_labelled: int = 20_000, id_col: str = "doc_id"
 ) -> ToxicityModel:
-    """Train the language models on at most ``max_labelled`` labelled texts.
+    """Train the language models on all labelled texts but those that fix the probability curve.
 
-    Three quarters of them, by id, are counted; the rest fix the probability curve, since
-    the models know the counted texts too well. Tasks send counts, never texts, and Spark
-    sums them. With no labelled texts every score is one half.
+    The models know the counted texts too well to fix the curve. It takes a quarter of the
+    texts, chosen by id, or about ``max_labelled`` where a quarter is more. Tasks send
+    counts, never texts, and Spark sums them. With no labelled texts every score is one half.
     """
-    texts = labelled_texts(docs, labels, label_col, max_labelled, id_col)
-    texts = settled(texts.withColumn("held", F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0))
-    counted = texts.where(~F.col("held")).select("text", "label")
-    both = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
-    grams = counted.mapInPandas(_count_grams, "gram long, ordinary long, toxic long").groupBy("gram").agg(*both).toPandas()
-    counts = np.zeros((2, CELLS))
-    counts[0, grams["gram"]] = grams["ordinary"]
-    counts[1, grams["gram"]] = grams["toxic"]
-    words = settled(counted.mapInPandas(_count_words, "word string, ordinary long, toxic long").groupBy("word").agg(*both))
-    sums = words.select(
-        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("ordinary", "toxic")],
-        *[F.coalesce(F.sum(F.least(c, F.lit(RARE))), F.lit(0)) for c in ("ordinary", "toxic")],
-    ).first()
-    frequent = words.where(F.col("ordinary") + F.col("toxic") > RARE).toPandas()
-    totals, backoff = np.array(sums[:2], float), np.array(sums[2:], float)
-    model = ToxicityModel(likelihood_ratios(counts), word_ratios(frequent, totals, backoff))
+    labelled = labels.where(F.col(label_col).isNotNull()).agg(F.countDistinct(id_col)).first()[0]
+    folds = max(CALIBRATION_FOLDS, -(-labelled // max_labelled))
+    in_curve = F.pmod(F.xxhash64(id_col), F.lit(folds)) == 0
+    counted = labelled_texts(docs, labels.where(~in_curve), label_col, None, id_col).select("text", "label")
+    sums = (
+        counted.mapInPandas(_count, "cell long, ordinary long, toxic long")
+        .groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas().sort_values("cell")
+    )
+    cells, seen = sums["cell"].to_numpy(), sums[["ordinary", "toxic"]].to_numpy().T
+    letters = np.zeros((2, CELLS))
+    letters[:, cells[cells < CELLS]] = seen[:, cells < CELLS]
+    words = WordRatios(cells[cells >= CELLS] - CELLS, seen[:, cells >= CELLS])
+    model = ToxicityModel(likelihood_ratios(letters), words)
 
     @F.pandas_udf("array<double>")
     def evidence(part: pd.Series) -> pd.Series:
         return pd.Series([list(model.evidence(t)) for t in part], dtype=object)
 
-    held = texts.where("held").select(evidence("text").alias("found"), "label").toPandas()
+    held = labelled_texts(docs, labels.where(in_curve), label_col, None, id_col).select(evidence("text").alias("found"), "label").toPandas()
     if len(held):
         model.curve = _logistic(np.stack(held["found"].to_numpy()), held["label"].to_numpy(float))
     return model

@@ -155,6 +155,20 @@ def test_toxicity_model_on_held_out_texts(spark, odd_docs):
     assert fit_toxicity(docs, docs.limit(0)).probabilities(["any", None]).tolist() == [0.5, 0.5]
 
 
+def test_toxic_words_are_learned_from_all_labelled_texts(spark):
+    rng = random.Random(7)
+    insults = ["".join(rng.sample("riverstonwdgamup", 7)) for _ in range(30)]  # made up
+    rows = []
+    for i in range(1200):
+        toxic = i % 4 == 0
+        rows.append((i, _text(rng, 40) + (" " + insults[i // 4 % 30] if toxic else ""), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"), max_labelled=100)
+    ratios = [model.evidence(f"river {insult}")[1] for insult in insults]
+    assert min(ratios) > 1 and model.evidence("river stone")[1] < 1
+    assert model.evidence("unheardof")[1] == 0
+
+
 def test_mix_reaches_targets_without_dropping_texts(spark, odd_docs):
     rng = random.Random(5)
     rows = [(i, _text(rng, 50) if i % 4 else "qu" + _text(rng, 50).replace("e", "ä"), "en" if i % 4 else "de") for i in range(200)]
