@@ -29,20 +29,21 @@ LABELLED_BLOCKS = """
 0 1 1.0 1 1.0 12 0.0 0
 0 1 1.0 9 0.0 8 0.0 0
 0 60 0.0 14 0.1 0 0.0 0
-0 40 0.0 120 0.0 30 0.0 0
+0 40 0.0 120 0.0 30 0.0 1
 0 5 0.0 45 0.0 60 0.0 0
-0 0 0.0 300 0.0 250 0.0 0
+0 0 0.0 300 0.0 250 0.0 1
 0 250 0.0 2 0.0 3 0.0 0
 1 0 0.0 3 0.0 1 1.0 0
 1 1 1.0 6 0.0 40 0.0 0
 1 80 0.0 10 0.2 0 0.0 0
-1 5 0.0 70 0.0 50 0.0 0
+1 5 0.0 70 0.0 50 0.0 1
 1 2 1.0 2 1.0 2 1.0 0
 1 90 0.0 25 0.6 4 1.0 0
 2 0 0.0 1 1.0 1 1.0 0
 2 1 1.0 2 1.0 1 1.0 0
 2 1 1.0 3 0.0 1 1.0 0
 2 2 1.0 7 0.0 60 0.0 1
+2 1 1.0 5 0.0 80 0.0 1
 2 7 0.0 60 0.0 45 0.0 1
 2 60 0.0 4 0.0 80 0.0 1
 2 45 0.0 30 0.1 70 0.0 1
@@ -103,6 +104,10 @@ CHROME_WORDS = frozenset(
     "toolbar widget".split()
 )
 MAIN_ELEMENTS = frozenset(["article", "main"])
+# Words before a part's name in classes that describe the layout, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has with no without".split())
+# Elements that stand in a wrapper of the whole page, but not in a part around the article.
+PAGE_ELEMENTS = frozenset("h1 main nav".split())
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
@@ -111,6 +116,13 @@ _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Part:
+    """An element that looks like navigation or the like: its words, and whether it could wrap the page."""
+
+    def __init__(self, name: str):
+        self.words, self.can_wrap = 0, name == "form"
+
+
 class Block(NamedTuple):
     """One text block: its text, words, linked words and place on the page."""
 
@@ -129,26 +141,35 @@ def _is_chrome(name: str, attributes: str) -> bool:
         kind, value = kind.lower(), "".join(values)
         if kind == "hidden" or kind == "role" and value.lower() in CHROME_ROLES:
             return True
-        if kind in ("class", "id") and not CHROME_WORDS.isdisjoint(w.lower() for w in _NAME_PARTS.findall(value)):
-            return True
+        if kind in ("class", "id"):
+            for given in value.split():
+                words = [w.lower() for w in _NAME_PARTS.findall(given)]
+                if LAYOUT_WORDS.isdisjoint(words) and not CHROME_WORDS.isdisjoint(words):
+                    return True
     return False
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, with white space folded and references decoded."""
+    """The page's text blocks in order, with white space folded and references decoded.
+
+    A form, or a part with the page's heading or navigation, that holds half of all words
+    wraps the page and says nothing about the blocks in it.
+    """
     blocks: list[Block] = []
+    parts_around: list[list[Part]] = []
     pieces: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []
+    open_elements: list[tuple[str, Part | None, bool]] = []
     linked, in_link, has_main = 0, False, False
 
     def close_block() -> None:
         nonlocal linked
         words = "".join(pieces).split()
         if words:
-            chrome = any(is_chrome for _, is_chrome, _ in open_elements)
+            parts_around.append([part for _, part, _ in open_elements if part])
+            for part in parts_around[-1]:
+                part.words += len(words)
             main = any(is_main for _, _, is_main in open_elements)
-            place = CHROME if chrome else INSIDE if main else OUTSIDE
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), place))
+            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), INSIDE if main else OUTSIDE))
         pieces.clear()
         linked = 0
 
@@ -179,7 +200,7 @@ def text_blocks(html: str) -> list[Block]:
             names = [element for element, _, _ in open_elements]
             if name in names:
                 place = len(names) - 1 - names[::-1].index(name)
-                if any(is_chrome for _, is_chrome, _ in open_elements[place:]):
+                if any(part for _, part, _ in open_elements[place:]):
                     close_block()
                 del open_elements[place:]
         elif name not in VOID and not attributes.endswith("/"):
@@ -187,11 +208,21 @@ def text_blocks(html: str) -> list[Block]:
                 open_elements.pop()
             if name == "body":
                 open_elements.clear()
-            open_elements.append((name, _is_chrome(name, attributes), name in MAIN_ELEMENTS))
+            if name in PAGE_ELEMENTS:
+                for element, part, _ in open_elements:
+                    if part and element not in CHROME_ELEMENTS:
+                        part.can_wrap = True
+            open_elements.append((name, Part(name) if _is_chrome(name, attributes) else None, name in MAIN_ELEMENTS))
             has_main = has_main or name in MAIN_ELEMENTS
     add(html[at:])
     close_block()
-    return blocks if has_main else [b._replace(place=NO_MAIN) if b.place == OUTSIDE else b for b in blocks]
+    half = sum(b.words for b in blocks) / 2
+    for i, parts in enumerate(parts_around):
+        if any(not part.can_wrap or part.words < half for part in parts):
+            blocks[i] = blocks[i]._replace(place=CHROME)
+        elif not has_main:
+            blocks[i] = blocks[i]._replace(place=NO_MAIN)
+    return blocks
 
 
 def _described(blocks: list[Block]) -> np.ndarray:

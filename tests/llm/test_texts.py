@@ -192,3 +192,14 @@ def test_page_text_keeps_the_article_alone(spark):
     rows = [(1, page), (2, None), (3, ""), (4, "< 5 & plain")]
     texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, html string")).collect()}
     assert texts[2] == texts[3] == "" and len(texts) == 4
+
+
+def test_wrappers_and_teasers_do_not_hide_the_article():
+    story = [" ".join(f"word{i}" for i in range(n)) for n in (80, 120, 90)]
+    body = "<h1>A title of five words</h1>" + "".join(f"<p>{p}</p>" for p in story)
+    menu = "<nav><a href=/>Home</a></nav>"
+    for start, end in (("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='page widget'>", "</div>")):
+        assert main_text(f"<body>{start}{menu}{body}{end}</body>").split("\n") == ["A title of five words", *story]
+    teaser = "<article><a href=/x>Read more here</a></article>"
+    found = main_text(f"<body>{menu}<div>{body}</div>{teaser}</body>")
+    assert all(p in found for p in story) and "Home" not in found
