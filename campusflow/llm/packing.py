@@ -188,8 +188,10 @@ def pack(
             number, held = number + 1, held - length
         yield pd.DataFrame(out, columns=names)
 
-    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    tokens = settled(texts.mapInPandas(tokenised, f"doc {id_type}, curve long, width int, tokens binary"))
+    # As text, ids keep all their digits where pandas would make missing ones floating-point numbers.
+    texts = docs.select(F.col(id_col).cast("string").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    tokens = settled(texts.mapInPandas(tokenised, "doc string, curve long, width int, tokens binary"))
     order = ["curve", "doc", F.crc32("tokens")]
-    kind = f"{id_col} {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(packed, kind + (", ids binary" if with_ids else ""))
+    kind = f"`{id_col}` string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    pieces = tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(packed, kind + (", ids binary" if with_ids else ""))
+    return pieces.withColumn(id_col, F.col(id_col).cast(id_type))
