@@ -22,6 +22,7 @@ from campusflow.entities import (
 from campusflow.operators import approx, graph, quality
 from campusflow.operators.clean import clean, fill_raw
 from campusflow.operators.dedup import keep_first
+from campusflow.plans import learning
 from campusflow.plans.marts import MARTS
 from campusflow.plans.silver import Silver
 from campusflow.sources.raw import read_raw, read_table
@@ -219,3 +220,28 @@ def course_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     from campusflow.ml.recommend import course_recommendations as recommend
 
     return recommend(Silver.from_raw(spark, raw_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# learning paths
+# ---------------------------------------------------------------------------------------------
+
+
+def student_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.student_history(read_raw(spark, raw_dir, STUDENTS))
+
+
+def next_course_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.next_course_transitions(Silver.from_raw(spark, raw_dir))
+
+
+def course_time_to_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.course_time_to_completion(Silver.from_raw(spark, raw_dir), read_table(spark, raw_dir, "completions_raw"))
+
+
+def student_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.student_cohort_retention(Silver.from_raw(spark, raw_dir))
+
+
+def course_completion_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.course_completion_rates(Silver.from_raw(spark, raw_dir))
