@@ -209,10 +209,10 @@ def course_coenrollment_components(spark: SparkSession, raw_dir: str) -> DataFra
 
 
 def completion_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every silver enrollment scored with its probability of ending completed."""
+    """Every dated silver enrollment with its probability of being completed within 90 days."""
     from campusflow.ml.completion import completion_risk
 
-    return completion_risk(Silver.from_raw(spark, raw_dir))
+    return completion_risk(Silver.from_raw(spark, raw_dir), read_table(spark, raw_dir, "completions_raw"))
 
 
 def course_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:

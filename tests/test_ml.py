@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from campusflow.entities import ACTIVITY, COURSES, ENROLLMENTS, INSTRUCTORS, PAYMENTS, STUDENTS
 from campusflow.ml import recommend
-from campusflow.ml.completion import completion_risk
+from campusflow.ml.completion import area_on_test_rows, enrollment_features
+from campusflow.plans import queries
 from campusflow.plans.silver import Silver
 
 
@@ -29,26 +30,34 @@ def _course(c):
     return (c, f"Course {c}", 1, "General", "Beginner", 1.0, Decimal("0.00"), None)
 
 
-def test_risk_model_separates_completers_on_held_out_rows(spark):
-    # Built rows: enrollments with many activity rows and high quiz scores complete.
-    students = [(s, f"s{s}", 20 + s % 30, "F", "IN", "free" if s % 2 else "premium") for s in range(400)]
-    courses = [_course(c) for c in range(3)]
-    enrollments, activity = [], []
-    aid = 0
-    for s in range(400):
-        c = s % 3
-        done = s % 5 < 2
-        enrollments.append((s, s, c, None, "completed" if done else " Active", 50.0))
-        for _ in range(6 if done else 1):
-            aid += 1
-            activity.append((aid, s, c, Decimal("10.00"), 90.0 if done else 30.0, 80.0, None, None))
-    scored = completion_risk(_silver(spark, students, courses, enrollments, activity, [])).cache()
-    assert scored.count() == 400
-    held = scored.filter("held_out")
-    assert 40 <= held.count() <= 120
-    correct = held.filter((F.col("completion_probability") > 0.5) == (F.col("completed") == 1)).count()
-    assert correct / held.count() > 0.95
-    assert scored.filter((F.col("risk") + F.col("completion_probability") - 1).between(-1e-9, 1e-9)).count() == 400
+COMPLETIONS = "enrollment_id long, completed_at timestamp, batch_id int, src_file string, src_line long"
+
+
+def test_risk_model_knows_only_what_came_before(spark):
+    # Built rows: student 1 is active before and long after enrolling, student 2 only on the day itself.
+    def at(day, hour=12):
+        return datetime(2023, 5, day, hour, tzinfo=timezone.utc)
+
+    enrollments = [(10, 1, 1, date(2023, 5, 10), "active", 0.0), (20, 2, 1, date(2023, 5, 10), "completed", 100.0),
+                   (30, None, 1, date(2024, 11, 1), "active", 0.0), (40, 1, 1, None, "active", 0.0)]
+    activity = [(1, 1, 9, Decimal("5.00"), 80.0, 0.0, at(9, 23), at(9)), (2, 1, 9, Decimal("5.00"), 60.0, 0.0, at(1), at(1)),
+                (3, 1, 1, Decimal("99.00"), 10.0, 0.0, at(10, 0), at(10)), (4, 2, 1, Decimal("99.00"), 10.0, 0.0, at(10, 0), at(10))]
+    payments = [(1, 1, 1, Decimal("7.00"), "USD", "completed", at(10, 0), at(10)), (2, 1, 1, Decimal("7.00"), "USD", "failed", at(2), at(2))]
+    done = [(10, datetime(2023, 8, 7, 23, tzinfo=timezone.utc), 1, "a", 2), (10, None, 1, "a", 3), (20, datetime(2023, 8, 8, tzinfo=timezone.utc), 1, "a", 4)]
+    silver = _silver(spark, [(1, "A", 20, "F", "IN", "free")], [_course(1)], enrollments, activity, payments)
+    rows = {r.enrollment_id: r for r in enrollment_features(silver, spark.createDataFrame(done, COMPLETIONS)).collect()}
+    assert {i: (r.split, r.completed) for i, r in rows.items()} == {10: ("train", True), 20: ("train", False), 30: ("open", None)}
+    known = rows[10]
+    assert [round(math.expm1(known[f"activities_{span}"])) for span in (7, 28, 91, "ever")] == [1, 2, 2, 2]
+    assert (round(math.expm1(known.payments_ever)), round(math.expm1(known.paid_ever)), known.avg_quiz) == (1, 7, 70.0)
+    assert rows[20].activities_ever == rows[30].activities_ever == 0
+
+
+def test_risk_model_ranks_the_unseen_enrollments(spark, small_dir):
+    scored = queries.completion_risk_model(spark, small_dir)
+    assert scored.columns == ["enrollment_id", "split", "completed", "probability"]
+    assert scored.where("probability NOT BETWEEN 0 AND 1 OR probability IS NULL").count() == 0
+    assert area_on_test_rows(scored) >= 0.58
 
 
 def test_recommendations_are_unseen_and_complete(spark):
