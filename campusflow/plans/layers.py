@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusflow.entities import ENTITIES, Entity
+from campusflow.entities import ENTITIES, LANDING_COLUMNS, Entity
 from campusflow.functions.missing import null_missing_tokens
 from campusflow.operators.clean import clean, null_key_rows
 from campusflow.operators.conform import conform_to_schema
@@ -24,18 +25,22 @@ from campusflow.operators.incremental import append_new, insert_if_absent, new_r
 from campusflow.plans.marts import FAMILIES, Mart
 from campusflow.plans.silver import Silver
 from campusflow.sources.csv import MissingInputError, write_csv_file
+from campusflow.sources.delivered import delivered_records
 from campusflow.sources.raw import raw_path
-from campusflow.sources.warehouse import Warehouse
+from campusflow.sources.warehouse import TableMissingError, Warehouse
 
 _log = logging.getLogger(__name__)
 
 BRONZE = "bronze"
 SILVER = "silver"
 QUARANTINE = "quarantine"
+REJECTS = "rejects"
 GOLD_LAYERS = {"core": "gold_core", "perf": "gold_perf", "report": "gold_report"}
 # core and report tables are stored once and then left as they are; perf is refreshed.
 STORE_MODES = {"core": "if_absent", "perf": "replace", "report": "if_absent"}
 LOAD_LOG = "_loads"
+RUN = "run"
+REPORT_SCHEMA = "layer string, table_name string, status string, rows bigint, cause string"
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -152,6 +157,46 @@ def bronze_load_csv(
     return status.select("file_path", "entity", "status", "rows")
 
 
+def bronze_load_delivered(
+    spark: SparkSession, wh: Warehouse, landing: str, strict: bool = False, errors: dict[str, Exception] | None = None
+) -> DataFrame:
+    """Load a landing folder of delivered CSV files into ``bronze.<entity>_raw``, replacing it.
+
+    Bad records go to ``rejects.<entity>`` with their file, position and reason, and every
+    other record is loaded. Entities without any file are 'skipped'; with ``strict`` the run
+    then fails before it writes. ``errors`` works as in :func:`bronze_load`.
+    """
+    records = {}
+    rows = []
+    for e in ENTITIES:
+        try:
+            records[e.name] = delivered_records(spark, landing, e)
+        except Exception as error:
+            if errors is None:
+                raise
+            errors[f"{BRONZE}.{e.raw_table}"] = error
+    missing = [name for name, found in records.items() if found is None]
+    if strict and missing:
+        raise MissingInputError(f"no files delivered for {missing}; nothing was written")
+    for e in ENTITIES:
+        if records.get(e.name) is None:
+            rows.append((e.raw_table, "skipped" if e.name in missing else "failed", None))
+            continue
+        try:
+            staged = f"_delivered_{e.name}"
+            wh.replace(records[e.name], BRONZE, staged)
+            read = wh.read(BRONZE, staged)
+            wh.replace(read.where("reason IS NOT NULL").select("batch_id", "src_file", "src_line", "src_record", "reason", "record_text"), REJECTS, e.name)
+            wh.replace(read.where("reason IS NULL").drop("reason", "record_text"), BRONZE, e.raw_table)
+            rows.append((e.raw_table, "loaded", wh.read(BRONZE, e.raw_table).count()))
+        except Exception as error:
+            if errors is None:
+                raise
+            errors[f"{BRONZE}.{e.raw_table}"] = error
+            rows.append((e.raw_table, "failed", None))
+    return _status(spark, rows)
+
+
 # ---------------------------------------------------------------------------------------------
 # silver
 # ---------------------------------------------------------------------------------------------
@@ -196,6 +241,18 @@ def silver_load(
     return _status(spark, rows, SILVER_STATUS_SCHEMA)
 
 
+def silver_origins(wh: Warehouse) -> DataFrame:
+    """The delivered file and record that each silver row was made from, for bronze loaded from CSV files."""
+    parts = []
+    for e in ENTITIES:
+        if wh.exists(SILVER, e.name) and wh.exists(BRONZE, e.raw_table):
+            keyed = wh.read(BRONZE, e.raw_table).where(F.col(e.key).isNotNull())
+            first = keep_first(keyed.select(e.key, *LANDING_COLUMNS, "src_record"), [e.key])
+            held = first.join(wh.read(SILVER, e.name).select(e.key), e.key, "left_semi")
+            parts.append(held.select(F.lit(e.name).alias("entity"), F.col(e.key).alias("key_id"), "batch_id", "src_file", F.col("src_record").alias("record")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def silver_tables(wh: Warehouse) -> Silver:
     """The stored silver tables as a :class:`Silver` bundle."""
     return Silver(lambda e: wh.read(SILVER, e.name))
@@ -320,13 +377,13 @@ def stored_frame(mart: Mart, silver: Silver, gold: Mapping[str, DataFrame]) -> D
 
 
 def build_family(
-    spark: SparkSession, wh: Warehouse, family: str, silver: Silver | None = None
+    spark: SparkSession, wh: Warehouse, family: str, silver: Silver | None = None, errors: dict[str, Exception] | None = None
 ) -> DataFrame:
     """Build one gold family in order and report each table.
 
     'created' or 'replaced' with the stored row count; 'exists' for a table stored only
     once that is already present (left untouched); 'failed' when its build raised. A
-    failure does not stop the remaining marts.
+    failure does not stop the remaining marts; ``errors`` collects its cause by table.
     """
     layer = GOLD_LAYERS[family]
     mode = STORE_MODES[family]
@@ -342,8 +399,11 @@ def build_family(
                 wh.replace(stored_frame(mart, silver, gold), layer, mart.table)
                 status = "created" if mode == "if_absent" else "replaced"
             rows.append((mart.table, status, wh.read(layer, mart.table).count()))
-        except Exception:
-            _log.exception("building %s.%s failed", layer, mart.table)
+        except Exception as error:
+            if errors is None:
+                _log.exception("building %s.%s failed", layer, mart.table)
+            else:
+                errors[f"{layer}.{mart.table}"] = error
             rows.append((mart.table, "failed", None))
     return _status(spark, rows)
 
@@ -433,18 +493,69 @@ def export_tables(
 # ---------------------------------------------------------------------------------------------
 
 
-def etl_all(spark: SparkSession, wh: Warehouse, inputs: Mapping[str, str], reader: Reader = _parquet) -> DataFrame:
-    """Bronze load, silver load and the core gold build; returns the stored core dashboard.
+Load = Callable[[dict[str, Exception]], DataFrame]
+"""Loads bronze, collects errors by table and returns a status row for each."""
+
+
+def parquet_load(spark: SparkSession, wh: Warehouse, inputs: Mapping[str, str], reader: Reader = _parquet) -> Load:
+    return lambda errors: bronze_load(spark, wh, inputs, reader=reader, errors=errors)
+
+
+def csv_load(spark: SparkSession, wh: Warehouse, landing: str) -> Load:
+    return lambda errors: bronze_load_delivered(spark, wh, landing, errors=errors)
+
+
+def _cause(error: Exception) -> str:
+    """The error in one line; for an error inside the JVM, the one that was raised there."""
+    lines = [line.lstrip(": ") for line in str(error).splitlines() if line.strip()]
+    inner = [line for line in lines[1:2] if lines[0].startswith("An error occurred while calling")]
+    return (inner or [f"{type(error).__name__}: {lines[0] if lines else 'no message'}"])[0]
+
 
-    Every step runs even after an earlier one reported a failure; the run then fails at
-    the end.
+def run_layers(spark: SparkSession, wh: Warehouse, load: Load, families: Sequence[str] = tuple(GOLD_LAYERS)) -> DataFrame:
+    """Bronze, silver and the gold ``families``; returns and stores ``run.report``, one row per table.
+
+    A table that fails stops only the tables that need it, and its cause is reported and
+    logged. They never fall back on rows of an earlier run. After the last table the run
+    ends with :class:`StageFailedError` if any has failed; the report is stored before.
     """
     errors: dict[str, Exception] = {}
-    bronze_load(spark, wh, inputs, reader=reader, errors=errors)
-    silver_load(spark, wh, errors=errors)
-    core = build_family(spark, wh, "core")
-    failures = [f"{name}: {str(error).splitlines()[0]}" for name, error in errors.items()]
-    failures += [f"{GOLD_LAYERS['core']}.{r.table_name}" for r in core.filter("status = 'failed'").collect()]
+    report = [(BRONZE, *r) for r in load(errors).collect()]
+    missing = {e.name: f"{BRONZE}.{e.raw_table}" for e in ENTITIES if (BRONZE, e.raw_table) not in {(r[0], r[1]) for r in report if r[2] == "loaded"}}
+    raws = {name: raw for name, raw in bronze_raws(wh).items() if name not in missing}
+    totals = {r.entity: r.total for r in silver_load(spark, wh, raws, errors).collect()}
+    for e in ENTITIES:
+        if e.name in missing:
+            errors[f"{SILVER}.{e.name}"] = TableMissingError(f"{missing[e.name]} was not loaded")
+        report.append((SILVER, e.name, "built" if e.name in totals else "failed", totals.get(e.name)))
+
+    def built(e: Entity) -> DataFrame:
+        if e.name not in totals:
+            raise TableMissingError(f"{SILVER}.{e.name} was not built")
+        return wh.read(SILVER, e.name)
+
+    silver = Silver(built)
+    for family in families:
+        report += [(family, *r) for r in build_family(spark, wh, family, silver, errors).collect()]
+    rows = []
+    for layer, table, status, n in report:
+        name = f"{GOLD_LAYERS.get(layer, layer)}.{table}"
+        failed = name in errors or status in ("failed", "skipped")
+        cause = (_cause(errors[name]) if name in errors else "no input was delivered") if failed else None
+        rows.append((layer, table, "failed" if failed else "built", None if failed else n, cause))
+        if failed:
+            _log.error("%s failed: %s", name, cause)
+    wh.replace(spark.createDataFrame(rows, REPORT_SCHEMA), RUN, "report")
+    failures = [f"{layer}.{table}: {cause}" for layer, table, status, _, cause in rows if status == "failed"]
     if failures:
-        raise StageFailedError("steps that failed: " + "; ".join(failures)) from next(iter(errors.values()), None)
+        raise StageFailedError("tables that failed: " + "; ".join(failures)) from next(iter(errors.values()), None)
+    return wh.read(RUN, "report")
+
+
+def etl_all(spark: SparkSession, wh: Warehouse, inputs: Mapping[str, str], reader: Reader = _parquet) -> DataFrame:
+    """Bronze load, silver load and the core gold build; returns the stored core dashboard.
+
+    Every table that can be built is, also after others failed; the run then fails at the end.
+    """
+    run_layers(spark, wh, parquet_load(spark, wh, inputs, reader), ["core"])
     return wh.read(GOLD_LAYERS["core"], "student_dashboard")

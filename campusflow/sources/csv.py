@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from campusflow.functions.missing import MISSING_TOKENS, null_missing_tokens
 from campusflow.operators.conform import conform_to_schema
 
-_DIALECT = {
+DIALECT = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -69,7 +69,7 @@ def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[lis
 def _read_text_cells(spark: SparkSession, paths: Sequence[str], multi_line: bool) -> DataFrame:
     """Cells as text, with the file's path in ``_file``. A line with too many or few fields fails the read."""
     return (
-        spark.read.options(**_DIALECT)
+        spark.read.options(**DIALECT)
         .option("multiLine", "true" if multi_line else "false")
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
@@ -94,7 +94,7 @@ def write_csv_folder(df: DataFrame, folder: str, mode: str = "errorifexists") ->
     """
     (
         df.write.mode(mode)
-        .options(**_DIALECT)
+        .options(**DIALECT)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", "false")
