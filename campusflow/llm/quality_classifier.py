@@ -25,6 +25,7 @@ STATISTICS = (
 )
 FEATURES = 200
 RIDGE = 1e-3
+ROWS_AT_ONCE = 500
 BINS = 400
 CALIBRATION_FOLDS = 4
 
@@ -86,7 +87,9 @@ class QualityModel:
         return np.column_stack([cosines, np.ones(len(z))])
 
     def raw(self, stats: np.ndarray) -> np.ndarray:
-        return self.features(stats) @ self.weights
+        """Uncalibrated scores, a few rows at a time because features take far more room than statistics."""
+        parts = [self.features(stats[i : i + ROWS_AT_ONCE]) @ self.weights for i in range(0, len(stats), ROWS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros(0)
 
     def probabilities(self, texts: pd.Series) -> pd.Series:
         """Calibrated probability that each text is of good quality."""
@@ -134,7 +137,7 @@ def fit_quality(
     rows = settled(
         texts.select(
             describe("text").alias("stats"), "label", (F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0).alias("held")
-        ).coalesce(8)
+        )
     )
     width = len(STATISTICS)
     moments = rows.select(
@@ -149,13 +152,15 @@ def fit_quality(
     def equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram, target = np.zeros((FEATURES + 1, FEATURES + 1)), np.zeros(FEATURES + 1)
         for batch in batches:
-            if len(batch):
-                x = model.features(np.stack(batch["stats"].to_numpy()))
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[i : i + ROWS_AT_ONCE]
+                x = model.features(np.stack(part["stats"].to_numpy()))
                 gram += x.T @ x
-                target += x.T @ batch["label"].to_numpy(float)
+                target += x.T @ part["label"].to_numpy(float)
         yield pd.DataFrame({"sums": [np.append(gram.ravel(), target)]})
 
-    parts = rows.where(~F.col("held")).select("stats", "label").mapInPandas(equations, "sums array<double>").collect()
+    fitted = rows.where(~F.col("held")).select("stats", "label").coalesce(8)  # few small rows, and a matrix for each task
+    parts = fitted.mapInPandas(equations, "sums array<double>").collect()
     sums = np.sum([p["sums"] for p in parts], axis=0)
     gram, target = sums[: -(FEATURES + 1)].reshape(FEATURES + 1, -1), sums[-(FEATURES + 1) :]
     count = max(gram[-1, -1], 1.0)
