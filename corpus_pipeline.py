@@ -21,9 +21,16 @@ from campusflow.llm.quality_rules import passes, with_ledger
 from campusflow.llm.simhash import near_duplicates
 from campusflow.session import ensure_checkpoint_dir
 
+TEXTS_AT_ONCE = 1000
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Python gets few texts at a time from here on: its workers stay alive and keep memory
+    that the next stages need.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     model = fit_quality(docs, table(spark, folder, "labels"))
     return docs.where(model.score("text") >= q.ACCEPT)
 
