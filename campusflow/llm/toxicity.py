@@ -12,14 +12,15 @@ pair are compared over windows of fixed length, six characters or one word, divi
 length. A few insults in a long text therefore weigh as much as in a short one.
 
 Letters are mapped to 31 codes and everything else to a word boundary, so the letter models
-are a table of 32^4 numbers however large the corpus is. Words are counted in two hashed
-tables of fixed size. A word's count is the smaller of its two cells, so another word blurs
-it only if it is met in both.
+are a table of 32^4 numbers however large the corpus is. Words are counted by a 63-bit hash.
+Spark adds up their counts and works out their ratios. The model takes only the words that
+speak clearly for a toxic text, since all others count as no evidence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.common import labelled_texts
+from campusflow.llm.common import labelled_texts, settled
 
 CODES = 32
 ORDER = 4
@@ -37,9 +38,9 @@ CELLS = CODES**ORDER
 DISCOUNT = 1.5  # taken off every count, or the whole count where it is less
 WINDOW = 6
 RARE = 3  # discount on the number of texts with a word
-WORD_CELLS = 1 << 22  # of each of the two tables of words
+CLEAR = 1.0  # least log-likelihood ratio of a word that counts as evidence
 CALIBRATION_FOLDS = 4
-ROWS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 18
 SLICE = 1 << 22  # characters handled at once, which bounds memory for very long texts
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -110,55 +111,69 @@ def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
     return (logs[1] - logs[0]).reshape(-1)
 
 
-def _word_cells(text: str) -> np.ndarray:
-    """Cells of the text's distinct words: one row per table, the second table after the first."""
+def _word_keys(text: str) -> list[int]:
+    """Negative hashes of the text's distinct words; letter sequences have numbers from 0 on."""
     words = set(_WORD.findall(text.lower()))
-    hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64)
-    cells = np.stack([hashes % WORD_CELLS, (hashes >> np.uint64(32)) % WORD_CELLS + WORD_CELLS])
-    return cells.astype(np.int64)
+    return [-(xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) >> 1) - 1 for w in words]
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts by class of letter sequences, and after them of the cells of words."""
-    counts = np.zeros((2, CELLS + 2 * WORD_CELLS), np.uint32)
+    """Counts by class of letter sequences, and numbers of texts by class with each word."""
+    letters = np.zeros((2, CELLS), np.int64)
+    words: tuple[Counter[int], Counter[int]] = (Counter(), Counter())
+
+    def word_rows() -> pd.DataFrame:
+        keys = list(words[0].keys() | words[1].keys())
+        rows = pd.DataFrame({"key": keys, "ordinary": [words[0][k] for k in keys], "toxic": [words[1][k] for k in keys]})
+        for counts in words:
+            counts.clear()
+        return rows.astype("int64")
+
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
             for grams in _grams(text):
-                np.add.at(counts[label], grams, 1)
-            np.add.at(counts[label], CELLS + _word_cells(text).reshape(-1), 1)
-    seen = np.flatnonzero(counts.any(0))
-    for at in range(0, len(seen), ROWS_AT_ONCE):
-        cells = seen[at : at + ROWS_AT_ONCE]
-        ordinary, toxic = counts[:, cells].astype(np.int64)
-        yield pd.DataFrame({"cell": cells, "ordinary": ordinary, "toxic": toxic})
+                np.add.at(letters[label], grams, 1)
+            words[label].update(_word_keys(text))
+            if len(words[0]) + len(words[1]) > WORDS_AT_ONCE:
+                yield word_rows()
+    yield word_rows()
+    seen = np.flatnonzero(letters.any(0))
+    yield pd.DataFrame({"key": seen, "ordinary": letters[0, seen], "toxic": letters[1, seen]})
 
 
 class WordRatios:
-    """Log-likelihood ratios toxic : ordinary of words that are in more than ``RARE`` texts.
+    """Log-likelihood ratios toxic : ordinary of the words that speak clearly for a toxic text."""
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.ratios = np.append(keys[order], 0), np.append(ratios[order], 0).astype(np.float32)
+
+    def highest(self, text: str) -> float:
+        """Highest ratio of a word in the text, or 0 if none is clear."""
+        keys = np.array(_word_keys(text), np.int64)
+        at = np.searchsorted(self.keys, keys)
+        return float(np.where(self.keys[at] == keys, self.ratios[at], 0).max(initial=0))
+
 
-    ``cells`` are sorted, and ``counts`` holds their numbers of ordinary (row 0) and toxic
-    texts (row 1). Only cells that can give a ratio are kept.
+def word_ratios(counts: DataFrame) -> WordRatios:
+    """Ratios of words in more than ``RARE`` texts, from ``(key, ordinary, toxic)``.
+
+    Both classes give up to ``RARE`` of every word's count to a shared backoff, which deals
+    it out again by the words' counts in all texts.
     """
+    sums = counts.agg(*[F.coalesce(F.sum(e), F.lit(0)).cast("double") for c in ("ordinary", "toxic") for e in (F.col(c), F.least(F.col(c), F.lit(RARE)))])
+    ordinary, ordinary_backoff, toxic, toxic_backoff = sums.first()
+    if not ordinary or not toxic:
+        return WordRatios(np.zeros(0, np.int64), np.zeros(0))
+    shared = (F.col("ordinary") + F.col("toxic")) / (ordinary + toxic)
 
-    def __init__(self, cells: np.ndarray, counts: np.ndarray):
-        first = counts[:, cells < WORD_CELLS]  # every word is once in each table
-        self.totals = first.sum(1, keepdims=True, dtype=float)
-        self.backoff = np.minimum(first, RARE).sum(1, keepdims=True, dtype=float)
-        kept = counts.sum(0) > RARE
-        self.cells = np.append(cells[kept], 2 * WORD_CELLS)
-        self.counts = np.column_stack([counts[:, kept], [0, 0]]).astype(np.float32)
+    def likelihood(column: str, backoff: float, total: float) -> Column:
+        return (F.greatest(F.col(column) - RARE, F.lit(0)) + backoff * shared) / total
 
-    def highest(self, text: str) -> float:
-        """Highest ratio of a word in the text; words without a ratio count as zero."""
-        cells = _word_cells(text)
-        if not cells.size or (self.totals == 0).any():
-            return 0.0
-        at = np.searchsorted(self.cells, cells)
-        counts = np.where(self.cells[at] == cells, self.counts[:, at], 0).min(1).astype(float)
-        known = counts.sum(0) > RARE
-        shared = np.where(known, counts.sum(0), 1) / self.totals.sum()
-        logs = np.log((np.maximum(counts - RARE, 0) + self.backoff * shared) / self.totals)
-        return float(np.where(known, logs[1] - logs[0], 0).max())
+    ratio = F.log(likelihood("toxic", toxic_backoff, toxic) / likelihood("ordinary", ordinary_backoff, ordinary))
+    clear = counts.where(F.col("ordinary") + F.col("toxic") > RARE).select("key", ratio.cast("float").alias("ratio")).where(F.col("ratio") >= CLEAR)
+    found = clear.toPandas()
+    return WordRatios(found["key"].to_numpy(), found["ratio"].to_numpy())
 
 
 class ToxicityModel:
@@ -224,15 +239,14 @@ def fit_toxicity(
     folds = max(CALIBRATION_FOLDS, -(-labelled // max_labelled))
     in_curve = F.pmod(F.xxhash64(id_col), F.lit(folds)) == 0
     counted = labelled_texts(docs, labels.where(~in_curve), label_col, None, id_col).select("text", "label")
-    sums = (
-        counted.mapInPandas(_count, "cell long, ordinary long, toxic long")
-        .groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas().sort_values("cell")
+    counts = settled(
+        counted.mapInPandas(_count, "key long, ordinary long, toxic long")
+        .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
-    cells, seen = sums["cell"].to_numpy(), sums[["ordinary", "toxic"]].to_numpy().T
+    seen = counts.where("key >= 0").toPandas()
     letters = np.zeros((2, CELLS))
-    letters[:, cells[cells < CELLS]] = seen[:, cells < CELLS]
-    words = WordRatios(cells[cells >= CELLS] - CELLS, seen[:, cells >= CELLS])
-    model = ToxicityModel(likelihood_ratios(letters), words)
+    letters[:, seen["key"]] = seen[["ordinary", "toxic"]].to_numpy().T
+    model = ToxicityModel(likelihood_ratios(letters), word_ratios(counts.where("key < 0")))
 
     @F.pandas_udf("array<double>")
     def evidence(part: pd.Series) -> pd.Series:

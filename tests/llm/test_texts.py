@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from campusflow.llm.html_text import extract_text, main_text
@@ -17,7 +18,7 @@ from campusflow.llm.packing import WordEncoder, hilbert_index, pack
 from campusflow.llm.quality_classifier import fit_quality, isotonic
 from campusflow.llm.quality_rules import ablation, passes, with_ledger
 from campusflow.llm.simhash import fingerprint, near_duplicates
-from campusflow.llm.toxicity import fit_toxicity
+from campusflow.llm.toxicity import _count, fit_toxicity, word_ratios
 
 SCHEMA = "doc_id long, text string, lang string, `text words` string"
 WORDS = "river stone window garden music paper winter bridge market silver answer forest".split()
@@ -117,6 +118,13 @@ def test_packing_is_an_exact_round_trip(odd_docs):
     assert pack(odd_docs.limit(0), path, end_id=2).count() == 0
 
 
+def test_large_ids_keep_their_digits_beside_a_missing_one(spark):
+    ids = [None, (1 << 60) + 1, (1 << 60) + 3]
+    docs = spark.createDataFrame([(i, "a text") for i in ids], "doc_id long, text string").coalesce(1)
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2).collect()
+    assert {p.doc_id for p in pieces} == set(ids)
+
+
 def test_every_character_keeps_its_token_ids():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     marks = [chr(i) for i in range(0x3100) if not chr(i).isalnum()]
@@ -155,6 +163,11 @@ def test_toxicity_model_on_held_out_texts(spark, odd_docs):
     assert fit_toxicity(docs, docs.limit(0)).probabilities(["any", None]).tolist() == [0.5, 0.5]
 
 
+def _word_table(spark, rows):
+    counted = next(_count(iter([pd.DataFrame(rows, columns=["id", "text", "label"])])))
+    return spark.createDataFrame(counted)
+
+
 def test_toxic_words_are_learned_from_all_labelled_texts(spark):
     rng = random.Random(7)
     insults = ["".join(rng.sample("riverstonwdgamup", 7)) for _ in range(30)]  # made up
@@ -167,6 +180,15 @@ def test_toxic_words_are_learned_from_all_labelled_texts(spark):
     ratios = [model.evidence(f"river {insult}")[1] for insult in insults]
     assert min(ratios) > 1 and model.evidence("river stone")[1] < 1
     assert model.evidence("unheardof")[1] == 0
+    counts = Counter((w, label) for _, text, label in rows for w in set(text.split()))
+    totals = [sum(n for (_, c), n in counts.items() if c == label) for label in (0, 1)]
+    backoff = [sum(min(n, 3) for (_, c), n in counts.items() if c == label) for label in (0, 1)]
+    found = word_ratios(_word_table(spark, rows))
+    for word in ["river", *insults]:  # the same ratios from a plain count
+        shared = (counts[word, 0] + counts[word, 1]) / sum(totals)
+        ordinary, toxic = ((max(counts[word, c] - 3, 0) + backoff[c] * shared) / totals[c] for c in (0, 1))
+        ratio = np.log(toxic / ordinary)
+        assert found.highest(word) == pytest.approx(ratio if ratio >= 1 else 0, rel=1e-5)
 
 
 def test_mix_reaches_targets_without_dropping_texts(spark, odd_docs):
