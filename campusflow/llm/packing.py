@@ -26,7 +26,7 @@ SEQUENCE = 4096
 BUCKETS = 256
 DIMENSIONS = 4
 LEVEL_BITS = 15
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but for the apostrophe, which can belong to a word
 TEXTS_AT_ONCE = 200
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python's split(), but characters with ids to tokenizers
@@ -167,6 +167,7 @@ def pack(
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *(["ids"] if with_ids else [])]
+        _encoder.cache_clear()  # all texts are encoded by now, and known words take much room
         number = TaskContext.get().partitionId() << 32
         waiting, held = [], 0
         for batch in batches:
