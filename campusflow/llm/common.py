@@ -31,6 +31,9 @@ def id_fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+SMALL_ROWS = 2_000_000  # labels up to here, under 100 MB, are sent to every executor
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -38,7 +41,8 @@ def labelled_texts(
 
     With a bound, the rows are those whose ids hash lowest, so the choice is the same in every run and
     spread evenly over the ids. The chosen ids are few by construction, which is why they
-    are broadcast and the texts never shuffled. An id labelled more than once counts as
+    are broadcast and the texts never shuffled. All labels are broadcast too if they are no more
+    than ``SMALL_ROWS``; beyond that, texts and labels are shuffled to meet. An id labelled more than once counts as
     positive if any of its labels is; rows without id or label are left out.
     """
     chosen = (
@@ -48,5 +52,7 @@ def labelled_texts(
     )
     if max_rows is not None:
         chosen = F.broadcast(chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows))
+    elif labels.count() <= SMALL_ROWS:
+        chosen = F.broadcast(chosen)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(chosen, F.col("id") == F.col("labelled_id")).select("id", "text", "label")
