@@ -26,6 +26,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+COPY_BYTES = 1 << 20
 
 
 class MissingInputError(FileNotFoundError):
@@ -87,14 +88,14 @@ def read_text_cells(spark: SparkSession, paths: str | Sequence[str], multi_line:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def write_csv_folder(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headered CSV part files in the export dialect.
+def write_csv_folder(df: DataFrame, folder: str, mode: str = "errorifexists", header: bool = True) -> None:
+    """Write ``df`` as CSV part files in the export dialect, each with a header line if asked for.
 
     By default the folder must not exist yet, so nothing already there is replaced.
     """
     (
         df.write.mode(mode)
-        .options(**DIALECT)
+        .options(**DIALECT | {"header": str(header).lower()})
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", "false")
@@ -107,35 +108,47 @@ def _jvm_path(spark: SparkSession, p: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
 
 
+def header_line(columns: Sequence[str]) -> str:
+    """The header of a CSV file in the export dialect, with its line end."""
+    quoted = ['"' + c.replace('"', '""') + '"' if any(mark in c for mark in ',"\r\n') else c for c in columns]
+    return ",".join(quoted) + "\n"
+
+
 def write_csv_file(
     df: DataFrame, out_dir: str, file_name: str, order: Sequence[Column] = ()
 ) -> None:
     """Write ``df`` as one headered CSV file ``out_dir/file_name``, replacing an older one.
 
-    One file has one writer, so the rows are sorted in the task that writes them, where no
-    later step can change their order; no rows pass through the driver.
-    The file is written beside its destination and moved over it in one rename.
+    Rows are dealt out by ranges of ``order``, so that every task sorts and writes one
+    stretch of the file. The stretches are then copied behind each other as bytes, through
+    a small buffer, and the finished file is moved over its destination in one rename.
     """
     spark = df.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{file_name}-{uuid.uuid4().hex[:8]}"
-    single = df.repartition(1)
-    write_csv_folder(single.sortWithinPartitions(*order) if order else single, staging)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    write_csv_folder(ordered, f"{staging}/parts", header=False)
     sc = spark.sparkContext
     jvm = sc._jvm
     conf = sc._jsc.hadoopConfiguration()
     fs = _jvm_path(spark, staging).getFileSystem(conf)
-    parts = [
-        st.getPath()
-        for st in fs.listStatus(_jvm_path(spark, staging))
-        if st.getPath().getName().startswith("part-")
-    ]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    parts = [st.getPath() for st in fs.listStatus(_jvm_path(spark, f"{staging}/parts")) if st.getPath().getName().startswith("part-")]
+    joined = _jvm_path(spark, f"{staging}/joined")
+    out = fs.create(joined)
+    try:
+        out.write(bytearray(header_line(df.columns).encode()))
+        for part in sorted(parts, key=lambda path: (int(path.getName().split("-")[1]), path.getName())):
+            stretch = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stretch, out, COPY_BYTES, False)
+            finally:
+                stretch.close()
+    finally:
+        out.close()
     target = _jvm_path(spark, f"{out_dir.rstrip('/')}/{file_name}")
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     options = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(parts[0], target, options)
+    fc.rename(joined, target, options)
     fs.delete(_jvm_path(spark, staging), True)
 
 

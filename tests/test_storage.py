@@ -138,6 +138,21 @@ def test_csv_file_export_dialect(spark, scratch_dir):
     assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == ["r.csv"]
 
 
+def test_csv_file_is_joined_from_sorted_stretches(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "stretches")
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), F.lit("two\nlines").alias("a,b")).repartition(6)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small stretches would be merged into one
+    try:
+        csvio.write_csv_file(rows, out, "r.csv", [F.col("id").desc()])
+        csvio.write_csv_file(rows.limit(0), out, "none.csv", [F.col("id").desc()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    with open(os.path.join(out, "r.csv"), encoding="utf-8", newline="") as fh:
+        assert fh.read() == 'id,"a,b"\n' + "".join(f'{i},"two\nlines"\n' for i in range(4999, -1, -1))
+    with open(os.path.join(out, "none.csv"), encoding="utf-8") as fh:
+        assert fh.read() == 'id,"a,b"\n'
+
+
 def test_jdbc_round_trip_with_range_partitions(spark):
     # An in-memory embedded database that only this process sees.
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
