@@ -22,33 +22,126 @@ from campusflow.llm.common import settled
 RANGE_BYTES = 1 << 20
 FAN_OUT = 16
 LEVELS = 4  # 16^4 ranges of 1 MiB under one root
-_LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
+PIECE_BYTES = 1 << 16  # compressed bytes read at once
+DEFLATE_RATIO = 1032  # no compressed byte stands for more bytes than this
+_LENGTH = re.compile(rb"^content-length:\s*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _GAP = b"\r\n\r\n"
+_NEXT = _GAP + b"WARC/"
+_MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
+
+
+def _next_member(content: bytes, start: int) -> int:
+    """Where the next gzip member that holds a WARC record begins; the file's end if there is none."""
+    for found in _MEMBER.finditer(content, start):
+        try:
+            head = zlib.decompressobj(31).decompress(content[found.start() : found.start() + PIECE_BYTES], 5)
+        except zlib.error:
+            continue
+        if head == b"WARC/":
+            return found.start()
+    return len(content)
+
+
+def _rest_of_damaged(member: memoryview, done: int) -> tuple[bytes, int]:
+    """What can still be read of a damaged gzip member after its first ``done`` bytes, and its whole size.
+
+    The size is the one that the member states at its end, unless the checksum shows that
+    the text is sound and only that number is damaged.
+    """
+    try:
+        text = zlib.decompressobj(-15).decompress(member[10:-8])
+    except zlib.error:
+        text = b""
+    checksum, stated = (int.from_bytes(member[at : at + 4], "little") for at in (len(member) - 8, len(member) - 4))
+    if text and zlib.crc32(text) == checksum:
+        return text[done:], len(text)
+    size = stated if done <= stated <= DEFLATE_RATIO * len(member) else max(done, len(text))
+    return text[done:size], size
+
+
+def _plain_pieces(content: bytes) -> Iterator[tuple[int, bytes | None]]:
+    """The uncompressed bytes of a file in pieces, each with its offset, and None where damage ends.
+
+    After a damaged gzip member, reading goes on at the next one. The size that each member
+    states at its end tells how many bytes were lost, so later offsets stay right.
+    """
+    if content.startswith(b"WARC/") or not (_MEMBER.match(content) or _next_member(content, 0) < len(content)):
+        yield 0, content
+        return
+    view, at, place = memoryview(content), 0, 0
+    while at < len(content):
+        member, start, done = zlib.decompressobj(31), at, 0
+        try:
+            while at < len(content) and not member.eof:
+                piece = member.decompress(view[at : at + PIECE_BYTES])
+                at = min(at + PIECE_BYTES, len(content))
+                yield place + done, piece
+                done += len(piece)
+        except zlib.error:
+            pass
+        if member.eof:
+            at -= len(member.unused_data)
+        else:
+            at = _next_member(content, start + 1)
+            rest, size = _rest_of_damaged(view[start:at], done)
+            yield place + done, rest
+            done = size
+            yield place + done, None
+        place += done
+
+
+def _spans(data: bytearray, last: bool) -> Iterator[tuple[int, int, int]]:
+    """Start and end of each whole record in ``data``, and where the next one starts.
+
+    A record must be followed by two line ends or by the end. Where it is not, or has no
+    readable header, it ends where the next record header is found.
+    """
+    at = 0
+    while at < len(data):
+        header = data.find(_GAP, at)
+        length = _LENGTH.search(data, at, header + 2) if header >= 0 and data.startswith(b"WARC/", at) else None
+        end = header + 4 + int(length[1]) if length else -1
+        if length and not last and end + len(_GAP) > len(data):
+            return
+        if not length or not (data.startswith(_GAP, end) or end == len(data)):
+            end = data.find(_NEXT, at)
+            if end < 0 and not last:
+                return
+            end = end if end >= 0 else len(data)
+        after = end + 4 if data.startswith(_GAP, end) else end
+        yield at, end, after
+        at = after
 
 
 def archive_records(content: bytes) -> Iterator[tuple[int, int, str]]:
     """``(offset, length, sha256)`` of every record of a WARC file, plain or gzip.
 
-    Offsets are positions in the uncompressed file. Where no record header can be read, the
-    rest of the file counts as one record; data lost to a broken gzip stream is missing.
+    Offsets are positions in the uncompressed file. Damage costs only the records it
+    touches: a record with a broken header reaches to the next header, and one in a broken
+    gzip member is cut short or missing. Of a file compressed as a single member, what
+    follows the damage cannot be read.
     """
-    if content[:2] == b"\x1f\x8b":
-        plain = bytearray()
-        while content[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            try:
-                plain += member.decompress(content)
-            except zlib.error:
-                break
-            content = member.unused_data
-        content = bytes(plain)
-    view, at = memoryview(content), 0
-    while at < len(content):
-        header = content.find(_GAP, at)
-        length = _LENGTH.search(content, at, header + 2) if content.startswith(b"WARC/", at) and header >= 0 else None
-        end = min(header + 4 + int(length[1]), len(content)) if length else len(content)
-        yield at, end - at, hashlib.sha256(view[at:end]).hexdigest()
-        at = end + 4 if content.startswith(_GAP, end) else end
+    held, start, enough = bytearray(), 0, 0
+
+    def taken(last: bool) -> Iterator[tuple[int, int, str]]:
+        nonlocal start
+        used = 0
+        with memoryview(bytes(held)) as view:
+            for at, end, used in _spans(held, last):
+                yield start + at, end - at, hashlib.sha256(view[at:end]).hexdigest()
+        del held[:used]
+        start += used
+
+    for place, piece in _plain_pieces(content):
+        if piece is None:
+            yield from taken(True)
+            start, enough = place, 0
+            continue
+        held += piece
+        if len(held) >= enough:  # a long record is looked at again only when much more of it is there
+            yield from taken(False)
+            enough = len(held) * 3 // 2
+    yield from taken(True)
 
 
 def read_records(spark: SparkSession, folder: str, file_name: str = r"([^/]+)$") -> DataFrame:
