@@ -36,14 +36,15 @@ _SPACES = re.compile(f"[^\\S{SEPARATORS}]+")
 class WordEncoder(dict):
     """Token ids of words, as bytes, for tokenizers that treat letters, marks and white space apart.
 
-    The first ``KNOWN_WORDS`` words are remembered, which covers the frequent ones. A word
+    The first ``known_words`` words are remembered, which covers the frequent ones. A word
     with marks at its end or in capitals is put together from the ids of its parts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.known_words = known_words
         self.tokenizer = Tokenizer.from_file(path)
         self.ids = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         lower = self.tokenizer.encode("Aa", add_special_tokens=False).ids == self.tokenizer.encode("aa", add_special_tokens=False).ids
@@ -56,7 +57,7 @@ class WordEncoder(dict):
             found = self[plain] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
         else:
             found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.ids).tobytes()
-        if len(self) < KNOWN_WORDS:
+        if len(self) < self.known_words:
             self[word] = found
         return found
 
@@ -73,8 +74,8 @@ def words_of(text: str) -> list[str]:
 
 
 @cache
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str, known_words: int) -> WordEncoder:
+    return WordEncoder(path, known_words)
 
 
 def hilbert_index(cells: np.ndarray, bits: int = LEVEL_BITS) -> np.ndarray:
@@ -133,7 +134,7 @@ def _cut(parts: list[tuple], length: int) -> tuple[list[tuple], list[tuple]]:
 
 def pack(
     docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-    sequence: int = SEQUENCE, with_ids: bool = True,
+    sequence: int = SEQUENCE, with_ids: bool = True, known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``sequence`` tokens.
 
@@ -142,7 +143,8 @@ def pack(
     ``doc_tokens``, ``sequence_id`` and ``offset`` within the sequence. Every document ends
     with ``end_id``; a null or empty text is that token alone. Rows that repeat an id are
     documents of their own. ``tokenizer`` is the path of a tokenizer file that every
-    executor can read. ``sequence`` must be a power of two.
+    executor can read. ``sequence`` must be a power of two. Each worker remembers the ids of
+    ``known_words`` words: fewer take less memory and more time, and change no result.
 
     Equal documents share a place on the curve; their ids then spread them over partitions.
     """
@@ -151,7 +153,7 @@ def pack(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer)
+        encoder = _encoder(tokenizer, known_words)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[at : at + TEXTS_AT_ONCE]
