@@ -22,6 +22,7 @@ from campusflow.llm.simhash import near_duplicates
 from campusflow.session import ensure_checkpoint_dir
 
 TEXTS_AT_ONCE = 1000
+KNOWN_WORDS = 100_000  # fewer than packing alone remembers, as workers still hold memory of earlier stages
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def languages_balanced(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the documents in training sequences, with their token ids."""
-    return pack(docs, q.tokenizer_path(), q.END_ID)
+    return pack(docs, q.tokenizer_path(), q.END_ID, known_words=KNOWN_WORDS)
 
 
 STAGES = [
