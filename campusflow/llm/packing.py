@@ -40,7 +40,7 @@ class WordEncoder(dict):
     with marks at its end or in capitals is put together from the ids of its parts.
     """
 
-    def __init__(self, path: str, known_words: int):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         super().__init__()
