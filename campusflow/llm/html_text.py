@@ -29,9 +29,9 @@ LABELLED_BLOCKS = """
 0 1 1.0 1 1.0 12 0.0 0
 0 1 1.0 9 0.0 8 0.0 0
 0 60 0.0 14 0.1 0 0.0 0
-0 40 0.0 120 0.0 30 0.0 1
+0 40 0.0 120 0.0 30 0.0 0
 0 5 0.0 45 0.0 60 0.0 0
-0 0 0.0 300 0.0 250 0.0 1
+0 0 0.0 300 0.0 250 0.0 0
 0 250 0.0 2 0.0 3 0.0 0
 1 0 0.0 3 0.0 1 1.0 0
 1 1 1.0 6 0.0 40 0.0 0
@@ -50,6 +50,9 @@ LABELLED_BLOCKS = """
 2 70 0.0 25 0.0 3 1.0 1
 2 90 0.0 12 0.0 55 0.1 1
 2 55 0.0 3 0.0 2 1.0 0
+2 60 0.0 8 0.0 3 1.0 1
+2 40 0.0 7 0.0 5 0.0 1
+2 40 0.0 12 0.0 4 0.3 1
 2 3 1.0 5 0.2 0 0.0 0
 2 4 0.0 6 0.0 0 0.0 0
 2 30 0.8 40 0.7 35 0.9 0
@@ -104,32 +107,38 @@ CHROME_WORDS = frozenset(
     "toolbar widget".split()
 )
 MAIN_ELEMENTS = frozenset(["article", "main"])
+# Main elements with less than this share of the unlinked words are teasers, not the article.
+MAIN_SHARE = 1 / 3
+# A block of so many words is a paragraph, not a heading or a caption.
+PARAGRAPH_WORDS = 20
 # Words before a part's name in classes that describe the layout, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has with no without".split())
 # Elements that stand in a wrapper of the whole page, but not in a part around the article.
 PAGE_ELEMENTS = frozenset("h1 main nav".split())
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Part:
-    """An element that looks like navigation or the like: its words, and whether it could wrap the page."""
+    """An element that looks like navigation or the like: its words, linked ones, and whether it could wrap the page."""
 
     def __init__(self, name: str):
-        self.words, self.can_wrap = 0, name == "form"
+        self.words, self.linked, self.can_wrap = 0, 0, name == "form"
+        self.by_class = name not in CHROME_ELEMENTS
 
 
 class Block(NamedTuple):
-    """One text block: its text, words, linked words and place on the page."""
+    """One text block: its text, words, linked words, place on the page and the marked parts around it."""
 
     text: str
     words: int
     linked: int
     place: int
+    parts: tuple[Part, ...]
 
 
 def _is_chrome(name: str, attributes: str) -> bool:
@@ -156,20 +165,21 @@ def text_blocks(html: str) -> list[Block]:
     wraps the page and says nothing about the blocks in it.
     """
     blocks: list[Block] = []
-    parts_around: list[list[Part]] = []
     pieces: list[str] = []
     open_elements: list[tuple[str, Part | None, bool]] = []
-    linked, in_link, has_main = 0, False, False
+    linked, in_link = 0, False
 
     def close_block() -> None:
         nonlocal linked
         words = "".join(pieces).split()
         if words:
-            parts_around.append([part for _, part, _ in open_elements if part])
-            for part in parts_around[-1]:
+            parts = tuple(part for _, part, _ in open_elements if part)
+            linked = min(linked, len(words))
+            for part in parts:
                 part.words += len(words)
+                part.linked += linked
             main = any(is_main for _, _, is_main in open_elements)
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), INSIDE if main else OUTSIDE))
+            blocks.append(Block(" ".join(words), len(words), linked, INSIDE if main else OUTSIDE, parts))
         pieces.clear()
         linked = 0
 
@@ -213,16 +223,20 @@ def text_blocks(html: str) -> list[Block]:
                     if part and element not in CHROME_ELEMENTS:
                         part.can_wrap = True
             open_elements.append((name, Part(name) if _is_chrome(name, attributes) else None, name in MAIN_ELEMENTS))
-            has_main = has_main or name in MAIN_ELEMENTS
     add(html[at:])
     close_block()
     half = sum(b.words for b in blocks) / 2
-    for i, parts in enumerate(parts_around):
-        if any(not part.can_wrap or part.words < half for part in parts):
-            blocks[i] = blocks[i]._replace(place=CHROME)
-        elif not has_main:
-            blocks[i] = blocks[i]._replace(place=NO_MAIN)
-    return blocks
+    return [b._replace(parts=tuple(p for p in b.parts if not p.can_wrap or p.words < half)) for b in blocks]
+
+
+def _placed(blocks: list[Block], trusted: Part | None = None) -> list[Block]:
+    """The blocks with their final places, with one marked part taken for an ordinary one."""
+    marked = [any(part is not trusted for part in b.parts) for b in blocks]
+    plain = {INSIDE: 0, OUTSIDE: 0}
+    for b, is_marked in zip(blocks, marked):
+        plain[b.place] += 0 if is_marked else b.words - b.linked
+    has_main = plain[INSIDE] > 0 and plain[INSIDE] >= MAIN_SHARE * sum(plain.values())
+    return [b._replace(place=CHROME if m else b.place if has_main else NO_MAIN) for b, m in zip(blocks, marked)]
 
 
 def _described(blocks: list[Block]) -> np.ndarray:
@@ -264,18 +278,31 @@ def _vote(tree: tuple | float, row: np.ndarray) -> float:
     return tree
 
 
+def _article(blocks: list[Block]) -> list[Block]:
+    return [b for b, row in zip(blocks, _described(blocks)) if _vote(block_tree(), row) > 0.5]
+
+
 def main_text(html: str | None) -> str:
-    """The article's text, one line per block; empty for a null page or one without article text."""
+    """The article's text, one line per block; empty for a null page or one without article text.
+
+    Class names can mislead. If no paragraph is found outside the parts that look like
+    navigation, comments or notices, the one marked by its class with the most unlinked
+    words is read as an ordinary part of the page.
+    """
     blocks = text_blocks(html or "")
-    if not blocks:
-        return ""
-    return "\n".join(b.text for b, row in zip(blocks, _described(blocks)) if _vote(block_tree(), row) > 0.5)
+    found = _article(_placed(blocks))
+    if not any(b.words >= PARAGRAPH_WORDS for b in found):
+        parts = {part: None for b in blocks if b.words >= PARAGRAPH_WORDS for part in b.parts if part.by_class}
+        if parts:
+            found = _article(_placed(blocks, max(parts, key=lambda part: part.words - part.linked)))
+    return "\n".join(b.text for b in found)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in place of its HTML.
 
-    A null or empty page gives an empty text. A column already named ``into`` is replaced.
+    A null or empty page gives an empty text. Pages are read whole, however long, and each
+    by itself, so repeated rows give equal texts. A column already named ``into`` is replaced.
     """
 
     @F.pandas_udf("string")
