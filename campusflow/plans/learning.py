@@ -113,3 +113,22 @@ def course_completion_rates(silver: Silver) -> DataFrame:
     return known.groupingSets([course, course[2:]], *course).agg(
         n.alias("enrollments"), (F.sum("done") / n).alias("completed_share"), (F.sum("progress") / n).alias("avg_progress")
     )
+
+
+def course_learning_gain(activity: DataFrame, courses: DataFrame) -> DataFrame:
+    """How quiz scores change between a learner's first and last scored activity, per course.
+
+    ``activity`` is the raw table, since silver fills missing scores with 0. A learner has
+    at least two scored activities in the course, and each learner counts once.
+    """
+    first = keep_first(activity.where("activity_id IS NOT NULL"), ["activity_id"])
+    scored = first.dropna(subset=["student_id", "course_id", "activity_ts", "quiz_score"])
+    when = F.struct("activity_ts", "activity_id")
+    learners = scored.groupBy("course_id", "student_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("quiz_score", when).alias("first"), F.max_by("quiz_score", when).alias("last")
+    ).where("n >= 2")
+    gains = learners.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("learners"), F.avg("first").alias("avg_first_score"), F.avg("last").alias("avg_last_score"),
+        F.avg((F.col("last") > F.col("first")).cast("double")).alias("improved_share"),
+    )
+    return courses.select("course_id", "course_title").join(gains, "course_id")

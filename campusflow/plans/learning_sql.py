@@ -67,3 +67,48 @@ SELECT course_id, course_title, difficulty_level, count(*) AS enrollments,
 FROM enrollments JOIN courses USING (course_id)
 GROUP BY GROUPING SETS ((course_id, course_title, difficulty_level), (difficulty_level))
 """
+
+COURSE_LEARNING_GAIN_SQL = f"""{WITH_SILVER}, scored AS (
+  SELECT * FROM (
+    SELECT * FROM activity_raw WHERE activity_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY batch_id, src_file, src_line) = 1
+  ) WHERE student_id IS NOT NULL AND course_id IS NOT NULL AND activity_ts IS NOT NULL AND quiz_score IS NOT NULL
+), ordered AS (
+  SELECT course_id, student_id, quiz_score, count(*) OVER learner AS n,
+         row_number() OVER (learner ORDER BY activity_ts, activity_id) AS place
+  FROM scored WINDOW learner AS (PARTITION BY course_id, student_id)
+), learners AS (
+  SELECT course_id, student_id, max(quiz_score) FILTER (place = 1) AS a, max(quiz_score) FILTER (place = n) AS b
+  FROM ordered WHERE n >= 2 GROUP BY ALL
+)
+SELECT course_id, course_title, count(*) AS learners, avg(a) AS avg_first_score, avg(b) AS avg_last_score,
+       avg(CASE WHEN b > a THEN 1.0 ELSE 0.0 END) AS improved_share
+FROM courses JOIN learners USING (course_id) GROUP BY ALL
+"""
+
+INSTRUCTOR_RATING_VS_REVENUE_SQL = f"""{WITH_SILVER}, taught AS (
+  SELECT CAST(floor(i.rating) AS INT) AS rating_band, i.instructor_id, c.course_id,
+         (SELECT count(*) FROM enrollments e WHERE e.course_id = c.course_id) AS n,
+         (SELECT sum(amount) FROM payments p WHERE p.course_id = c.course_id AND p.status = 'completed') AS paid
+  FROM instructors i LEFT JOIN courses c USING (instructor_id)
+)
+SELECT rating_band, count(DISTINCT instructor_id) AS instructors, count(course_id) AS courses,
+       CAST(sum(n) AS BIGINT) AS enrollments, CAST(sum(paid) AS DECIMAL(28,2)) AS completed_revenue
+FROM taught GROUP BY rating_band
+"""
+
+PAYMENT_ENROLLMENT_RECONCILIATION_SQL = f"""{WITH_SILVER}, enrolled AS (
+  SELECT student_id, course_id, count(*) AS n FROM enrollments
+  WHERE student_id IS NOT NULL AND course_id IS NOT NULL GROUP BY ALL
+), paid AS (
+  SELECT student_id, course_id, count(*) AS n, sum(amount) AS amount FROM payments
+  WHERE status = 'completed' AND student_id IS NOT NULL AND course_id IS NOT NULL GROUP BY ALL
+)
+SELECT student_id, course_id, 'paid_not_enrolled' AS problem, CAST(0 AS BIGINT) AS enrollments, n AS payments,
+       CAST(amount AS DECIMAL(28,2)) AS paid_amount
+FROM paid ANTI JOIN enrolled USING (student_id, course_id)
+UNION ALL
+SELECT student_id, course_id, 'enrolled_not_paid', n, 0, 0.00
+FROM enrolled ANTI JOIN paid USING (student_id, course_id)
+WHERE course_id IN (SELECT course_id FROM courses WHERE price > 0)
+"""

@@ -22,7 +22,7 @@ from campusflow.entities import (
 from campusflow.operators import approx, graph, quality
 from campusflow.operators.clean import clean, fill_raw
 from campusflow.operators.dedup import keep_first
-from campusflow.plans import learning
+from campusflow.plans import learning, revenue
 from campusflow.plans.marts import MARTS
 from campusflow.plans.silver import Silver
 from campusflow.sources.raw import read_raw, read_table
@@ -245,3 +245,20 @@ def student_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def course_completion_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
     return learning.course_completion_rates(Silver.from_raw(spark, raw_dir))
+
+
+def course_learning_gain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.course_learning_gain(read_raw(spark, raw_dir, ACTIVITY), Silver.from_raw(spark, raw_dir).courses)
+
+
+# ---------------------------------------------------------------------------------------------
+# payments beside enrollments
+# ---------------------------------------------------------------------------------------------
+
+
+def instructor_rating_vs_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.instructor_rating_vs_revenue(Silver.from_raw(spark, raw_dir))
+
+
+def payment_enrollment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.payment_enrollment_reconciliation(Silver.from_raw(spark, raw_dir))

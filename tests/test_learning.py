@@ -19,6 +19,9 @@ REPORTS = {
     "course_time_to_completion": sql.COURSE_TIME_TO_COMPLETION_SQL,
     "student_cohort_retention": sql.STUDENT_COHORT_RETENTION_SQL,
     "course_completion_rates": sql.COURSE_COMPLETION_RATES_SQL,
+    "course_learning_gain": sql.COURSE_LEARNING_GAIN_SQL,
+    "instructor_rating_vs_revenue": sql.INSTRUCTOR_RATING_VS_REVENUE_SQL,
+    "payment_enrollment_reconciliation": sql.PAYMENT_ENROLLMENT_RECONCILIATION_SQL,
 }
 
 
