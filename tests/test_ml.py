@@ -6,6 +6,8 @@ import math
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import numpy as np
+
 from campusflow.entities import ACTIVITY, COURSES, ENROLLMENTS, INSTRUCTORS, PAYMENTS, STUDENTS
 from campusflow.ml import recommend
 from campusflow.ml.completion import area_on_test_rows, enrollment_features
@@ -83,3 +85,25 @@ def test_recommendations_are_unseen_and_complete(spark):
     assert sorted(per_student[0]) == [1, 2, 3, 4]
     assert all(sorted(v) == [1, 2, 3, 4, 5] for s, v in per_student.items() if s != 0)
     assert set(per_student) == set(range(30))
+
+
+def test_best_unseen_courses_equal_a_full_ranking():
+    draw = np.random.default_rng(7)
+    students = draw.normal(size=(9, 4)).astype("float32")
+    courses = draw.normal(size=(5000, 4)).astype("float32")
+    courses[3000] = courses[17]  # a tie, which goes to the lower course
+    courses = courses[np.argsort(-np.linalg.norm(courses, axis=1))]
+    ids = draw.permutation(5000).astype("int32")
+    scores = students @ courses.T
+    favourites = np.argsort(-scores, axis=1)[:, :3]
+    row, at = np.repeat(np.arange(9), 3), favourites.ravel()
+    scores[row, at] = -np.inf
+    found = recommend.best_unseen(students, courses, ids, row, at, 5)
+    expected = np.stack([ids[np.lexsort((ids, -s))[:5]] for s in scores])
+    assert (found[2].reshape(9, 5) == expected).all()
+    assert found[0].tolist() == np.repeat(np.arange(9), 5).tolist() and found[3].tolist() == list(range(5)) * 9
+
+
+def test_recommendations_list_no_student_course_pairs(spark, tiny_dir):
+    plan = queries.course_recommendations(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
