@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import utc_year
@@ -333,23 +333,28 @@ def dashboard_table_nofanout(s: Silver, gold: Mapping[str, DataFrame] | None = N
 def student_activity_summary_report(
     s: Silver, gold: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    per_pair = s.activity.groupBy("student_id", "course_id").agg(
-        F.sum("video_watched_min").alias("minutes"),
-        F.sum("quiz_score").alias("quiz_sum"),
-        F.count("quiz_score").alias("quiz_n"),
-        F.sum("assignment_score").alias("assign_sum"),
-        F.count("assignment_score").alias("assign_n"),
-    )
-    return (
-        per_pair.join(s.students.select("student_id", F.col("name").alias("student_name")), "student_id")
-        .join(s.courses.select("course_id", "course_title"), "course_id")
-        .groupBy("student_id", "student_name", "course_title")
+    """Minutes and mean scores per student and course title.
+
+    Courses that share a title stand under the lowest of their ids while the facts are
+    folded, so a task holds numbers only. Names and titles join the finished rows.
+    """
+    same_title = Window.partitionBy("course_title")
+    courses = s.courses.select("course_id", "course_title", F.min("course_id").over(same_title).alias("title_id"))
+    per_title = (
+        s.activity.join(courses.select("course_id", "title_id"), "course_id")
+        .groupBy("student_id", "title_id")
         .agg(
-            _sum_money("minutes").alias("total_minutes_watched"),
-            (F.sum("quiz_sum") / F.sum("quiz_n")).alias("avg_quiz_score"),
-            (F.sum("assign_sum") / F.sum("assign_n")).alias("avg_assignment_score"),
+            _sum_money("video_watched_min").alias("total_minutes_watched"),
+            F.avg("quiz_score").alias("avg_quiz_score"),
+            F.avg("assignment_score").alias("avg_assignment_score"),
         )
     )
+    # Only the students of a partition are held for the join; the facts stream past them unsorted.
+    students = s.students.select("student_id", F.col("name").alias("student_name")).hint("shuffle_hash")
+    titles = courses.filter(F.col("course_id") == F.col("title_id")).select("title_id", "course_title")
+    return per_title.join(students, "student_id").join(titles, "title_id").select(
+        "student_id", "student_name", "course_title", "total_minutes_watched", "avg_quiz_score", "avg_assignment_score"
+    )
 
 
 def top_courses(s: Silver, gold: Mapping[str, DataFrame] | None = None) -> DataFrame:

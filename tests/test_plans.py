@@ -57,3 +57,10 @@ def test_student_dashboard_aggregates_facts_before_joining(spark, tiny_dir):
     joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)
     assert len(joins) == 3
     assert plan.count("HashAggregate") >= 6
+
+
+def test_activity_report_folds_numbers_and_does_not_sort_for_its_students(spark, tiny_dir):
+    text = _formatted(q.report_student_activity_summary(spark, tiny_dir))
+    keys = re.findall(r"HashAggregate\nInput[^\n]*\nKeys \[\d+\]: \[([^\]]*)\]", text)
+    assert keys and not any("name" in k or "course_title" in k for k in keys)
+    assert "ShuffledHashJoin" in text
