@@ -141,12 +141,17 @@ def _recommend_group(students: pa.Table, courses: pa.Table, k: int) -> pa.Table:
     parts = []
     for start in range(0, len(people), STUDENT_BLOCK):
         of = slice(*np.searchsorted(seen_row, (start, start + STUDENT_BLOCK)))
-        row, score, course, rank = best_unseen(
+        row, _, course, _ = best_unseen(
             tastes[start : start + STUDENT_BLOCK], factors, ids, seen_row[of] - start, seen_at[of], k
         )
-        parts.append((people[start + row], course, rank + 1, score))
-    student, course, rank, score = (np.concatenate(columns) for columns in zip(*parts))
-    return pa.table([student.astype("int64"), course.astype("int64"), rank.astype("int32"), score], schema=CHOSEN)
+        parts.append((start + row, course))
+    row, course = (np.concatenate(columns) for columns in zip(*parts))
+    # Products added one after the other give the same score on every processor.
+    at = by_id[np.searchsorted(ids, course, sorter=by_id)]
+    score = np.cumsum(tastes[row] * factors[at], axis=1, dtype=np.float32)[:, -1]
+    row, score, course, rank = _leading(k, row, score, course)
+    rank += 1
+    return pa.table([people[row].astype("int64"), course.astype("int64"), rank.astype("int32"), score], schema=CHOSEN)
 
 
 def recommend_unseen(model: ALSModel, pairs: DataFrame, k: int = 5) -> DataFrame:
