@@ -37,7 +37,7 @@ def file_headers(spark: SparkSession, folder: str, e: Entity) -> DataFrame:
 def try_cast(cell: Column, target: T.DataType) -> Column:
     """The text cell as ``target``, or null where it cannot be read; whole numbers may be written as 25.0."""
     if isinstance(target, (T.IntegerType, T.LongType)):
-        return F.round(cell.try_cast(T.DecimalType(38, 6))).try_cast(target)
+        return F.coalesce(cell.try_cast(target), F.round(cell.try_cast(T.DecimalType(38, 6))).try_cast(target))
     return cell.try_cast(target)
 
 
@@ -47,38 +47,48 @@ def delivered_records(spark: SparkSession, folder: str, e: Entity) -> DataFrame
     Beside the silver columns: ``batch_id`` from the load day, ``src_file`` from the folder
     on, ``src_line`` on which the record begins (line 1 is the header), ``src_record`` from 1,
     and for a bad record its text and the reason.
+
+    What holds for a whole file (its name, load day and column positions) is worked out once
+    per file. Records are typed where they are read, so only typed cells are brought into order.
     """
-    headers = file_headers(spark, folder, e)
-    widths = sorted(r[0] for r in headers.select(F.size("names")).distinct().collect())
-    if not widths:
+    headers = file_headers(spark, folder, e).collect()
+    if not headers:
         return None
+    path = F.url_decode(F.replace(F.regexp_extract("file", f"(?:^|/)((?:[^/]+/)?{e.name}/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    day = F.replace(F.regexp_extract("file", r"/(\d{4}-?\d{2}-?\d{2})/[^/]+$", 1), F.lit("-"))
+    fields = e.schema.fields
+    files = spark.createDataFrame([(i, r.file, r.names) for i, r in enumerate(headers)], "file_id int, file string, names array<string>").select(
+        "file_id", "file", F.size("names").alias("width"), day.try_cast("int").alias("batch_id"), path.alias("src_file"),
+        F.array(*[F.array_position("names", f.name).cast("int") - 1 for f in fields]).alias("places"),
+    )
     parts = []
-    for width in widths:
+    for width in sorted({len(r.names) for r in headers}):
         cells = [f"c{i}" for i in range(width)]
         schema = T.StructType([T.StructField(c, T.StringType()) for c in [*cells, "broken"]])
         read = spark.read.schema(schema).options(**DIALECT, **_files(e), multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord="broken")
         rows = read.csv(folder).select(
             F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*cells).alias("cells"), "broken"
         )
-        parts.append(rows.join(headers.where(F.size("names") == width), "file"))
+        parts.append(rows.join(F.broadcast(files.where(F.col("width") == width).select("file", "file_id", "places")), "file"))
     rows = reduce(DataFrame.unionByName, parts)
 
-    in_file = Window.partitionBy("file").orderBy("at")
     text = F.coalesce(F.regexp_replace("broken", r"\r?\n$", ""), F.array_join("cells", ""))
-    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
     rows = rows.select(
-        "*", F.row_number().over(in_file).cast("long").alias("src_record"),
-        (F.sum(lines).over(in_file) - lines + 2).alias("src_line"),
+        "file_id", "at", "cells", "broken", (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).alias("lines"),
+        *[null_if_missing(F.get("cells", F.get("places", F.lit(i)))).alias(f"text_{f.name}") for i, f in enumerate(fields)],
     )
-    named = {f.name: null_if_missing(F.get("cells", F.array_position("names", f.name).cast("int") - 1)) for f in e.schema.fields}
-    typed = {f.name: try_cast(named[f.name], f.dataType) for f in e.schema.fields}
-    unreadable = F.array_compact(F.array(*[F.when(named[n].isNotNull() & typed[n].isNull(), F.lit(n)) for n in named]))
-    reason = F.when(F.col("broken").isNotNull(), "wrong number of fields").when(
-        F.size(unreadable) > 0, F.concat(F.lit("unreadable: "), F.array_join(unreadable, ", "))
+    rows = rows.select("*", *[try_cast(F.col(f"text_{f.name}"), f.dataType).alias(f.name) for f in fields])
+    unreadable = F.concat_ws(", ", *[F.when(F.col(f"text_{f.name}").isNotNull() & F.col(f.name).isNull(), f.name) for f in fields])
+    reason = F.when(F.col("broken").isNotNull(), "wrong number of fields").when(unreadable != "", F.concat(F.lit("unreadable: "), unreadable))
+    rows = rows.select("file_id", "at", "lines", *e.columns, "cells", "broken", reason.alias("reason")).select(
+        "file_id", "at", "lines", *e.columns, "reason",
+        F.when(F.col("reason").isNotNull(), F.coalesce("broken", F.array_join("cells", ","))).alias("record_text"),
     )
-    path = F.url_decode(F.replace(F.regexp_extract("file", f"(?:^|/)((?:[^/]+/)?{e.name}/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
-    day = F.replace(F.regexp_extract("file", r"/(\d{4}-?\d{2}-?\d{2})/[^/]+$", 1), F.lit("-"))
-    return rows.select(
-        *[typed[n].alias(n) for n in typed], day.try_cast("int").alias("batch_id"), path.alias("src_file"), "src_line", "src_record",
-        reason.alias("reason"), F.when(reason.isNotNull(), F.coalesce("broken", F.array_join("cells", ","))).alias("record_text"),
+
+    so_far = Window.partitionBy("file_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.select(
+        "*", F.row_number().over(so_far).cast("long").alias("src_record"), (F.sum("lines").over(so_far) - F.col("lines") + 2).alias("src_line")
+    )
+    return placed.join(F.broadcast(files.select("file_id", "batch_id", "src_file")), "file_id").select(
+        *e.columns, "batch_id", "src_file", "src_line", "src_record", "reason", "record_text"
     )

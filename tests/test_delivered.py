@@ -11,6 +11,7 @@ from campusflow.entities import COURSES
 from campusflow.operators.clean import clean
 from campusflow.plans import layers
 from campusflow.sources.csv import MissingInputError
+from campusflow.sources.delivered import delivered_records
 from campusflow.sources.warehouse import TableMissingError, Warehouse
 
 # Made-up deliveries: two column orders, a quoted line break, missing columns and deliberately bad records.
@@ -70,6 +71,12 @@ def test_good_records_load_and_bad_ones_are_set_aside(spark, wh, landing):
     assert origins["students", 1][0] == 20230102 and wh.read("silver", "students").first().name == "Żoë"
 
 
+def test_records_are_typed_before_their_only_shuffle(spark, landing):
+    plan = delivered_records(spark, landing, COURSES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert "try_cast" not in plan[: plan.index("Exchange hashpartitioning")].lower()
+
+
 def test_a_run_names_the_cause_of_every_missing_table(spark, wh, landing):
     with pytest.raises(layers.StageFailedError, match="silver.payments was not built"):
         layers.run_layers(spark, wh, layers.csv_load(spark, wh, landing), ["core"])
