@@ -20,14 +20,19 @@ def one_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_first(keyed, keys, others or keys)
 
 
-def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows, one per non-null key, whose key the target does not hold.
+def _without(rows: DataFrame, source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` of ``source`` whose key the target does not hold.
 
     The target is first reduced to the keys it shares with the source. With a small source
     that is a scan of the target's key columns without a shuffle.
     """
     held = target.select(*keys).join(source.select(*keys), list(keys), "left_semi")
-    return one_per_key(source, keys).join(held, list(keys), "left_anti")
+    return rows.join(held, list(keys), "left_anti")
+
+
+def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows, one per non-null key, whose key the target does not hold."""
+    return _without(one_per_key(source, keys), source, target, keys)
 
 
 def append_new(
@@ -53,6 +58,7 @@ def insert_if_absent(
     table: str,
     keys: Sequence[str],
     schema: T.StructType,
+    distinct_keys: bool = False,
 ) -> tuple[int, int]:
     """Append the source rows whose key is new; returns (inserted, total afterwards).
 
@@ -60,15 +66,19 @@ def insert_if_absent(
     source is conformed to it by name. Rerunning with the same source inserts nothing,
     and a run that stopped half-way is completed by the next one, since only the keys
     still absent are written. One writer per table is assumed.
+
+    ``distinct_keys`` states that no key of the typed source repeats, which saves sorting
+    its rows by key once more.
     """
     typed = conform_to_schema(source, schema, strict=False)
+    rows = typed.dropna(subset=list(keys)) if distinct_keys else one_per_key(typed, keys)
     if not wh.exists(layer, table):
-        wh.replace(one_per_key(typed, keys), layer, table)
+        wh.replace(rows, layer, table)
         total = wh.read(layer, table).count()
         return total, total
     target = wh.read(layer, table)
     before = target.count()
-    wh.append(new_rows(typed, target, keys), layer, table)
+    wh.append(_without(rows, typed, target, keys), layer, table)
     total = wh.read(layer, table).count()
     return total - before, total
 

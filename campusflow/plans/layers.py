@@ -232,7 +232,11 @@ def silver_load(
             continue
         try:
             quarantine_null_keys(wh, raws[e.name], e)
-            inserted, total = insert_if_absent(wh, clean(raws[e.name], e), SILVER, e.name, [e.key], e.schema)
+            # Cleaning keeps one row per delivered key; only a key of another type can repeat once it is typed.
+            typed_key = raws[e.name].schema[e.key].dataType == e.schema[e.key].dataType
+            inserted, total = insert_if_absent(
+                wh, clean(raws[e.name], e), SILVER, e.name, [e.key], e.schema, distinct_keys=typed_key
+            )
             rows.append((e.name, inserted, total))
         except Exception as error:
             if errors is None:

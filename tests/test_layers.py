@@ -66,6 +66,26 @@ def test_silver_rerun_inserts_nothing_and_never_updates(spark, wh, landing):
     assert quarantined == 0
 
 
+def test_silver_load_sorts_rows_by_key_once(spark, wh, landing, monkeypatch):
+    plans = {}
+    replace = Warehouse.replace
+
+    def noted(self, df, layer, table):
+        plans[layer, table] = df._jdf.queryExecution().optimizedPlan().toString()
+        replace(self, df, layer, table)
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    layers.bronze_load(spark, wh, layers.entity_inputs(landing))
+    layers.silver_load(spark, wh)
+    assert {e.name: plans["silver", e.name].count("Window [") for e in ENTITIES} == {e.name: 1 for e in ENTITIES}
+
+
+def test_keys_that_are_equal_once_typed_enter_silver_once(spark, wh, landing):
+    raw = spark.read.parquet(layers.entity_inputs(landing)["students"]).filter("student_id = 1").limit(1)
+    text = raw.withColumn("student_id", F.explode(F.array(F.lit("7"), F.lit("07"))))
+    assert _status(layers.silver_load(spark, wh, {"students": text}))["students"] == (1, 1)
+
+
 def test_gold_families_store_once_or_refresh(spark, wh, landing):
     layers.bronze_load(spark, wh, layers.entity_inputs(landing))
     layers.silver_load(spark, wh)
